@@ -32,10 +32,20 @@ def listing_key_map(versions: DataFrame) -> DataFrame:
     return dense_keys(keep_active(versions), LISTING_ID, "listing_id_numeric")
 
 
-def latest_active(versions: DataFrame) -> DataFrame:
-    """Each listing's newest active version by parsed ``updated_at`` (NULLs last), other columns raw."""
-    active = keep_active(versions).withColumn("updated_at", iso_timestamp("updated_at"))
-    return latest_per_key(active, LISTING_ID, "updated_at")
+def latest_active(versions: DataFrame, typed: bool = True) -> DataFrame:
+    """Each listing's newest active version by parsed ``updated_at`` (NULLs last).
+
+    Versions that tie on the parsed time are ordered by their raw columns in table order (NULLs
+    first), so the same rows always win. ``updated_at`` is returned as a timestamp when ``typed``,
+    and raw otherwise; every other column stays raw.
+    """
+    active = keep_active(versions)
+    tiebreak = [F.col(c).asc_nulls_first() for c in active.columns]
+    ranked = active.withColumn("_ts", iso_timestamp("updated_at"))
+    latest = latest_per_key(ranked, LISTING_ID, "_ts", tiebreak)
+    if typed:
+        latest = latest.withColumn("updated_at", F.col("_ts"))
+    return latest.drop("_ts")
 
 
 def located_listing_ids(versions: DataFrame) -> DataFrame:
