@@ -40,12 +40,14 @@ def date_range(
 ) -> DataFrame:
     """Keep rows whose ``yyyy-MM-dd`` text or date column lies in ``[start, end]``.
 
-    Rows whose value is not a date are excluded. On a date-partitioned table the predicate prunes
-    partitions.
+    Rows whose value is not a date are excluded. For ``yyyy-MM-dd`` text the date order is the
+    text order, so plain string bounds come first: Spark pushes them into the Parquet scan (and
+    prunes partitions of a day-partitioned table); the exact date check then runs on what is left.
     """
     value: Column = F.col(column)
     if dict(df.dtypes).get(column) == "string":
-        value = strict_date(value)
+        bounds = (value >= F.lit(str(start))) & (value <= F.lit(str(end)))
+        return df.where(bounds & strict_date(value).isNotNull())
     return df.where(value.between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")))
 
 

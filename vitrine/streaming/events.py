@@ -30,8 +30,12 @@ def read_event_stream(
     source: str,
     max_files_per_trigger: int | None = None,
     schema: StructType = INTERACTION_SCHEMA,
+    null_value: str | None = None,
 ) -> DataFrame:
-    """Stream raw interaction CSV files from ``source`` (day folders) with a declared schema."""
+    """Stream raw interaction CSV files from ``source`` (day folders) with a declared schema.
+
+    ``null_value`` optionally names the marker the files use for NULL, so empty text stays empty.
+    """
     reader = (
         spark.readStream.schema(schema)
         .option("header", True)
@@ -41,6 +45,8 @@ def read_event_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     return reader.csv(source)
 
 
@@ -64,9 +70,10 @@ def ingest_events(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    null_value: str | None = None,
 ) -> StreamingQuery:
     """Append typed events to a Parquet table partitioned by dt; each row is written once."""
-    typed = typed_events(read_event_stream(spark, source, max_files_per_trigger))
+    typed = typed_events(read_event_stream(spark, source, max_files_per_trigger, null_value=null_value))
     writer = (
         typed.writeStream.format("parquet")
         .option("path", sink)
@@ -102,9 +109,10 @@ def daily_counts_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    null_value: str | None = None,
 ) -> StreamingQuery:
     """Running count of arriving rows per arrival day, updated batch by batch."""
-    stream = read_event_stream(spark, source, max_files_per_trigger)
+    stream = read_event_stream(spark, source, max_files_per_trigger, null_value=null_value)
     counts = stream.groupBy(strict_date("dt").alias("dt")).agg(F.count(F.lit(1)).alias("count"))
     writer = (
         counts.writeStream.outputMode("update")
@@ -122,6 +130,7 @@ def event_day_counts_stream(
     lateness_days: int = ALLOWED_LATENESS_DAYS,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    null_value: str | None = None,
 ) -> StreamingQuery:
     """Rows per event-time day (UTC date of the collector time), with late arrivals bounded.
 
@@ -130,7 +139,7 @@ def event_day_counts_stream(
     ignored. A watermark of the same length on the event day lets Spark drop the state of days that
     can no longer change.
     """
-    stream = read_event_stream(spark, source, max_files_per_trigger)
+    stream = read_event_stream(spark, source, max_files_per_trigger, null_value=null_value)
     event_day = utc_date(epoch_ms_to_ts("collector_timestamp"))
     arrival = strict_date("dt")
     rows = (
@@ -162,12 +171,13 @@ def known_listing_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    null_value: str | None = None,
 ) -> StreamingQuery:
     """Arriving rows whose raw listing id is in a fixed key map, with the integer key attached.
 
     ``key_map`` is a static table; the stream-static inner join needs no streaming state.
     """
-    stream = read_event_stream(spark, source, max_files_per_trigger)
+    stream = read_event_stream(spark, source, max_files_per_trigger, null_value=null_value)
     keyed = stream.join(key_map, LISTING_ID, "inner")
     writer = (
         keyed.writeStream.format("parquet")

@@ -53,12 +53,13 @@ def identity_map_stream(
     limit: int = COLLISION_LIMIT,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    null_value: str | None = None,
 ) -> StreamingQuery:
     """Maintain the identity map from arriving rows whose raw listing id is in ``listing_ids``.
 
     User and visitor ids are trimmed (blank to NULL); a NULL visitor id is one visitor of its own.
     """
-    stream = read_event_stream(spark, source, max_files_per_trigger)
+    stream = read_event_stream(spark, source, max_files_per_trigger, null_value=null_value)
     known = clean_event_ids(stream.join(listing_ids.select(LISTING_ID), LISTING_ID, "left_semi"))
     keyed = known.select(
         F.col(ANONYMOUS_ID).isNull().alias("anon_missing"),
