@@ -30,7 +30,9 @@ def dense_keys(
     if buckets < 1:
         raise ValueError("buckets must be positive")
     distinct = df.select(column).where(F.col(column).isNotNull()).distinct()
-    bucketed = distinct.withColumn("_bucket", F.pmod(F.xxhash64(column), F.lit(buckets)))
+    # Non-nullable, so both uses of `bucketed` stay identical plans and share one shuffle.
+    bucket = F.coalesce(F.pmod(F.xxhash64(column), F.lit(buckets)), F.lit(0).cast("bigint"))
+    bucketed = distinct.withColumn("_bucket", bucket)
     ranked = bucketed.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(column))
     )
