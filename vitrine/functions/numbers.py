@@ -24,7 +24,7 @@ def strip_to_double(c: str | Column) -> Column:
     ``'75,5'`` is 755.0, ``'80 m2'`` is 802.0 and ``'-5'`` is 5.0.
     """
     kept = F.regexp_replace(as_col(c), "[^0-9.]", "")
-    valid = kept.rlike(r"^[0-9]*\.?[0-9]*$") & kept.rlike("[0-9]")
+    valid = kept.rlike(r"^[0-9]*\.?[0-9]*\z") & kept.rlike("[0-9]")
     return F.when(valid, kept.try_cast("double"))
 
 
@@ -35,7 +35,7 @@ def lenient_int(c: str | Column) -> Column:
     is 5). Anything else, or a value outside the 32-bit range, is NULL.
     """
     s = F.trim(as_col(c))
-    pattern = r"^([+-]?)([0-9]*)(\.[0-9]*)?$"
+    pattern = r"^([+-]?)([0-9]*)(\.[0-9]*)?\z"
     valid = s.rlike(pattern) & s.rlike(r"[0-9.]")
     sign = F.regexp_extract(s, pattern, 1)
     digits = F.regexp_extract(s, pattern, 2)
@@ -52,7 +52,7 @@ def tolerant_int(c: str | Column) -> Column:
     cleaned = clean_number_text(c)
     rounded = F.round(cleaned.try_cast("double"))
     return (
-        F.when(~cleaned.rlike(r"^[+-]?\d*\.?\d+$"), F.lit(None).cast("int"))
+        F.when(~cleaned.rlike(r"^[+-]?\d*\.?\d+\z"), F.lit(None).cast("int"))
         .when(rounded > INT_MAX, F.lit(INT_MAX))
         .when(rounded < INT_MIN, F.lit(INT_MIN))
         .otherwise(rounded.try_cast("int"))
@@ -62,7 +62,7 @@ def tolerant_int(c: str | Column) -> Column:
 def tolerant_bigint(c: str | Column) -> Column:
     """Clean number text, then read a signed whole number that fits in 64 bits, else NULL."""
     cleaned = clean_number_text(c)
-    return F.when(cleaned.rlike(r"^[+-]?\d+$"), cleaned.try_cast("bigint"))
+    return F.when(cleaned.rlike(r"^[+-]?\d+\z"), cleaned.try_cast("bigint"))
 
 
 def to_numeric_tolerant(c: str | Column, target_type: str = "int") -> Column:
@@ -86,7 +86,7 @@ def number_or_zero(c: str | Column) -> Column:
     Text that is not such a number, ``'NaN'``, empty and NULL all give 0.0.
     """
     s = F.regexp_replace(as_col(c).cast("string"), r"^\s+|\s+$", "")
-    valid = s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    valid = s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
     return F.coalesce(F.when(valid, s.try_cast("double")), F.lit(0.0))
 
 

@@ -17,12 +17,12 @@ from vitrine.functions._col import as_col
 MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
 
-_PLAIN_DECIMAL = r"^([+-]?)([0-9]*)(\.[0-9]*)?$"
+_PLAIN_DECIMAL = r"^([+-]?)([0-9]*)(\.[0-9]*)?\z"
 _ISO_DATE_TIME = (
-    r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z| UTC|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z| UTC|[+-]\d{2}:\d{2})?\z"
 )
 _ISO_FLEXIBLE = (
-    r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}(?::\d{2})?)(\.\d+)?(Z| UTC|[+-]\d{2}:\d{2})?)?$"
+    r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}(?::\d{2})?)(\.\d+)?(Z| UTC|[+-]\d{2}:\d{2})?)?\z"
 )
 
 
@@ -49,13 +49,13 @@ def epoch_ms_to_ts(c: str | Column) -> Column:
 def strict_date(c: str | Column) -> Column:
     """Date of text that is exactly ``yyyy-MM-dd``; impossible dates are NULL."""
     s = as_col(c)
-    return F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), s.try_cast("date"))
+    return F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}\z"), s.try_cast("date"))
 
 
 def leading_date(c: str | Column) -> Column:
     """Date of a leading ``yyyy-MM-dd`` followed by nothing, or by a space or ``T`` and anything."""
     s = as_col(c)
-    pattern = r"(?s)^(\d{4}-\d{2}-\d{2})([ T].*)?$"
+    pattern = r"(?s)^(\d{4}-\d{2}-\d{2})([ T].*)?\z"
     return F.when(s.rlike(pattern), F.regexp_extract(s, pattern, 1).try_cast("date"))
 
 
