@@ -42,7 +42,7 @@ def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return names, rel.fetchall()
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
