@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.skew import HOT_MAX_KEYS, HOT_MIN_ROWS, hot_keys, skew_safe_join
+
 COLLISION_LIMIT = 7
 STRATEGIES = ("min_id", "most_frequent")
 
@@ -31,7 +33,7 @@ def visitor_user_pairs(events: DataFrame, anonymous: str, user: str, ts: str = "
 
 
 def visitor_profiles(pairs: DataFrame) -> DataFrame:
-    """Per visitor: distinct users, the smallest and the most frequent user, and the fill user.
+    """Per visitor: events, distinct users, the smallest and the most frequent user, and the fill user.
 
     ``fill_user`` is the user of the visitor's earliest event that has a user, ordered by event time
     (NULL last) and then by user id. ``top_user`` has the most events, ties to the smallest id.
@@ -39,6 +41,7 @@ def visitor_profiles(pairs: DataFrame) -> DataFrame:
     u = F.col("user_id")
     no_user = u.isNull()
     return pairs.groupBy("anonymous_id").agg(
+        F.sum("n_events").alias("n_rows"),
         F.count(u).cast("int").alias("n_users"),
         F.min(u).alias("min_user"),
         F.min_by(u, F.struct(no_user, -F.col("n_events"), u)).alias("top_user"),
@@ -84,21 +87,26 @@ def unify_users(
     fill: bool = True,
     limit: int = COLLISION_LIMIT,
     out: str = "unified_user_id",
+    hot_min_rows: int = HOT_MIN_ROWS,
+    hot_max_keys: int = HOT_MAX_KEYS,
 ) -> DataFrame:
     """Add ``out`` = own user, else the resolved user, else the fill user, else the visitor id.
 
     A visitor resolves when its id is non-NULL and it has 1 to ``limit`` users. The fill applies
     to every visitor, whatever its number of users, NULL ids included; ``fill=False`` skips it.
+    Visitors with at least ``hot_min_rows`` events (the ``hot_max_keys`` heaviest at most) are
+    joined by broadcast, so a shared device id does not load one task with its events.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; expected one of {STRATEGIES}")
     chosen = F.col("min_user") if strategy == "min_id" else F.col("top_user")
-    resolvable = F.col("_anon").isNotNull() & F.col("n_users").between(1, limit)
+    resolvable = F.col("anonymous_id").isNotNull() & F.col("n_users").between(1, limit)
     per_visitor = profiles.select(
         F.col("anonymous_id").alias("_anon"),
         F.when(resolvable, chosen).alias("_resolved"),
         (F.col("fill_user") if fill else F.lit(None).cast("string")).alias("_fill"),
     )
-    joined = events.join(per_visitor, events[anonymous].eqNullSafe(per_visitor["_anon"]), "left")
+    hot = hot_keys(profiles, "anonymous_id", "n_rows", hot_min_rows, hot_max_keys)
+    joined = skew_safe_join(events, per_visitor, anonymous, "_anon", hot, "left", null_safe=True)
     unified = F.coalesce(F.col(user), F.col("_resolved"), F.col("_fill"), F.col(anonymous))
-    return joined.withColumn(out, unified).drop("_anon", "_resolved", "_fill")
+    return joined.withColumn(out, unified).drop("_resolved", "_fill")
