@@ -16,14 +16,22 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a new temporary folder only in local mode."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = None
+    try:
+        context = spark.sparkContext
+        configured = configured or context.getCheckpointDir()
+    except Exception:
+        context = None
     if configured:
         return str(configured).rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    master = spark.conf.get("spark.master", "") if context is None else context.master
+    if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running vitrine jobs")
     folder = tempfile.mkdtemp(prefix="vitrine-")
     spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    if context is not None:
+        context.setCheckpointDir(folder)
     return folder
 
 
