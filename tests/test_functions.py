@@ -99,3 +99,10 @@ def test_results_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == (1704466800000000, 1709287200123000)
+
+
+def test_extended_formats_are_opt_in(spark, ansi):
+    values = ["05/01/2024 10:30", "5/1/2024", "1709287200", "1709287200123", "2024-03-01", "31/02/2024"]
+    assert evaluate(spark, V.multi_format_timestamp, values) == [None, None, None, None, ts(2024, 3, 1), None]
+    extended = evaluate(spark, lambda c: V.multi_format_timestamp(c, extended=True), values)
+    assert extended == [ts(2024, 1, 5, 10, 30), ts(2024, 1, 5), ts(2024, 3, 1, 10), ts(2024, 3, 1, 10, 0, 0, 123000), ts(2024, 3, 1), None]

@@ -207,3 +207,24 @@ def test_extend_key_map_keeps_old_numbers(spark):
     assert sorted(v[0] for k, v in extended.items() if v[1]) == [3, 4]
     again = extend_key_map(spark.createDataFrame([(k, v[0]) for k, v in extended.items()], "id string, k bigint"), current, "id", "k")
     assert all(not r[2] for r in again.collect())
+
+
+def test_lookup_options(spark):
+    lookup = lookup_frame(spark)
+    codes = spark.createDataFrame([("29000000",), ("29001000",), ("29002000",)], "cep string")
+    assert sorted(r[0] for r in geo.missing_lookup_keys(codes, lookup, retry_failed=True).collect()) == ["29001000", "29002000"]
+    listings = spark.createDataFrame([("29000000", "own"), ("29001000", "own"), ("29002000", "own")], "cep string, city string")
+    kept = {r["cep"]: r for r in geo.geo_enrich(listings, lookup, keep_listing_text=True, numeric_coordinates=True).collect()}
+    assert kept["29000000"]["city"] == "Vitória" and kept["29001000"]["city"] == "own" and kept["29002000"]["city"] == "own"
+    assert kept["29000000"]["longitude"] == -40.1 and kept["29001000"]["longitude"] is None
+
+
+def test_null_safe_categories(spark):
+    rows = [
+        dict(anonymized_listing_id="1", status="ACTIVE", updated_at="2024-01-01 00:00:00", city=None),
+        dict(anonymized_listing_id="2", status="ACTIVE", updated_at="2024-01-01 00:00:00", city=None),
+    ]
+    features = feature_table(versions_frame(spark, rows))
+    pairs = similarity.candidate_pairs(spark.createDataFrame([(1, "1", ["2"])], "list_id long, base_listing_id string, candidate_ids array<string>"))
+    assert similarity.score_pairs(pairs, features).first()["sim_city"] == 0.0
+    assert similarity.score_pairs(pairs, features, null_safe_categories=True).first()["sim_city"] == 1.0

@@ -87,17 +87,30 @@ def iso_timestamp(c: str | Column) -> Column:
     return F.when(s.rlike(_ISO_DATE_TIME), _with_zone(*parts))
 
 
-def multi_format_timestamp(c: str | Column) -> Column:
+_DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{2}:\d{2}(?::\d{2})?))?\z"
+
+
+def multi_format_timestamp(c: str | Column, extended: bool = False) -> Column:
     """Instant of text that starts with ``yyyy-MM-dd``: an ISO date (midnight UTC) or date-time.
 
     Date-times take a space or ``T``, ``HH:mm`` with optional seconds and fraction, and an
     optional zone as in :func:`iso_timestamp`. Day-first dates, epoch digits and impossible dates
-    are NULL.
+    are NULL, unless ``extended`` is set: then ``dd/MM/yyyy`` with an optional ``HH:mm[:ss]`` is read
+    as UTC, and bare 10- or 13-digit numbers as epoch seconds or milliseconds.
     """
     s = as_col(c)
     date, time, fraction, zone = (F.regexp_extract(s, _ISO_FLEXIBLE, i) for i in (1, 2, 3, 4))
     time = F.when(time == "", F.lit("00:00:00")).when(F.length(time) == 5, F.concat(time, F.lit(":00"))).otherwise(time)
-    return F.when(s.rlike(_ISO_FLEXIBLE), _with_zone(date, time, fraction, zone))
+    iso = F.when(s.rlike(_ISO_FLEXIBLE), _with_zone(date, time, fraction, zone))
+    if not extended:
+        return iso
+    day, month, year, hm = (F.regexp_extract(s, _DAY_FIRST, i) for i in (1, 2, 3, 4))
+    day_first_date = F.concat(year, F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"), F.lpad(day, 2, "0"))
+    hm = F.when(hm == "", F.lit("00:00:00")).when(F.length(hm) == 5, F.concat(hm, F.lit(":00"))).otherwise(hm)
+    day_first = F.when(s.rlike(_DAY_FIRST), _with_zone(day_first_date, hm, F.lit(""), F.lit("")))
+    seconds = F.when(s.rlike(r"^\d{10}\z"), F.timestamp_seconds(s.try_cast("bigint")))
+    millis = F.when(s.rlike(r"^\d{13}\z"), F.timestamp_millis(s.try_cast("bigint")))
+    return F.coalesce(iso, day_first, seconds, millis)
 
 
 def event_time(epoch_ms: str | Column, fallback_day: str | Column) -> Column:

@@ -55,9 +55,9 @@ def clean_listings(df: DataFrame) -> DataFrame:
     return type_times(type_counts(type_amounts(df)))
 
 
-def parse_timestamp_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+def parse_timestamp_columns(df: DataFrame, columns: Iterable[str], extended: bool = False) -> DataFrame:
     """Parse each listed column that exists with ``multi_format_timestamp``; absent ones are skipped."""
-    return df.withColumns({c: multi_format_timestamp(c) for c in _present(df, columns)})
+    return df.withColumns({c: multi_format_timestamp(c, extended) for c in _present(df, columns)})
 
 
 def normalize_places(df: DataFrame, columns: Iterable[str] = LOCATION_COLUMNS) -> DataFrame:
