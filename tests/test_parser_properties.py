@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from vitrine import functions as V
+from vitrine.operators.keys import dense_keys
 
 ALPHABET = "0123456789.,+- \t\nexR$²"
 texts = st.lists(st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=14)), min_size=1, max_size=60)
@@ -120,3 +121,15 @@ def test_list_literal_round_trip(spark, lists, quote):
     values = ["[" + ", ".join(f"{quote}{x}{quote}" for x in xs if quote not in x) + "]" for xs in lists]
     expected = [sorted(set(x for x in xs if quote not in x)) for xs in lists]
     assert [sorted(x) for x in run(spark, V.parse_string_list, values)] == expected
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.sets(st.text(alphabet="abcXYZ019", min_size=0, max_size=6), max_size=300), st.integers(1, 9), st.integers(1, 64))
+def test_dense_keys_number_any_set_one_to_one(spark, values, partitions, buckets):
+    rows = [(v,) for v in sorted(values)] * 2 + [(None,)]
+    df = spark.createDataFrame(rows, "v string").repartition(partitions)
+    keys = dict(dense_keys(df, "v", "k", buckets=buckets).collect())
+    assert set(keys) == set(values)
+    assert sorted(keys.values()) == list(range(1, len(values) + 1))
+    again = dict(dense_keys(df.repartition(partitions + 1), "v", "k", buckets=buckets).collect())
+    assert again == keys

@@ -73,6 +73,7 @@ def test_lookup_file_missing_unreadable_and_partial(spark, tmp_path):
     assert missing.columns == LOOKUP_COLUMNS and missing.count() == 0
 
     broken = tmp_path / "broken.csv.gz"
+    # A deliberately corrupted file, made up for the test: a gzip header followed by junk.
     broken.write_bytes(b"\x1f\x8b\x08not really gzip")
     unreadable = lookup.load_lookup(spark, str(broken))
     assert unreadable.columns == LOOKUP_COLUMNS and unreadable.count() == 0
