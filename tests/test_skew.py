@@ -3,10 +3,12 @@
 from pyspark.sql import functions as F
 
 from tests import support as S
+from vitrine.operators import similarity
 from vitrine.operators.identity import unify_users, visitor_profiles, visitor_user_pairs
 from vitrine.operators.skew import hot_keys, skew_safe_join
 from vitrine.plans import pipeline
 from vitrine.plans.common import identity_events, read_table
+from vitrine.plans.similarity import feature_table
 from vitrine.session import run_folder
 
 
@@ -50,3 +52,12 @@ def test_enrichment_hot_path(spark):
     forced = pipeline.enrich_events(events, listings, hot_min_rows=1, hot_max_keys=20)
     assert S.normalize(plain.collect()) == S.normalize(forced.collect())
     assert plain.where(F.col("listing_id").isNull()).count() == 0
+
+
+def test_pair_scores_hot_path(spark):
+    folder = S.data_dir("odd")
+    features = feature_table(read_table(spark, folder, "listing_versions"))
+    pairs = similarity.candidate_pairs(read_table(spark, folder, "candidate_lists"))
+    plain = similarity.score_pairs(pairs, features)
+    forced = similarity.score_pairs(pairs, features, hot_min_rows=1, hot_max_keys=30)
+    assert S.normalize(plain.collect()) == S.normalize(forced.collect())
