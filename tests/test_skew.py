@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests import support as S
-from vitrine.operators import similarity
+from vitrine.operators import similarity, skew
 from vitrine.operators.identity import unify_users, visitor_profiles, visitor_user_pairs
 from vitrine.operators.skew import hot_keys, skew_safe_join
 from vitrine.plans import pipeline
@@ -61,3 +61,14 @@ def test_pair_scores_hot_path(spark):
     plain = similarity.score_pairs(pairs, features)
     forced = similarity.score_pairs(pairs, features, hot_min_rows=1, hot_max_keys=30)
     assert S.normalize(plain.collect()) == S.normalize(forced.collect())
+
+
+def test_keying_with_every_key_hot_gives_the_same_outputs(spark, monkeypatch):
+    inputs = pipeline.tables_in(S.data_dir("odd"))
+    plain = pipeline.Outputs(run_folder(spark, "skew-plain"))
+    pipeline.run_stages(spark, inputs, plain, ["listings_snapshot", "events_keying"])
+    monkeypatch.setattr(skew, "HOT_MIN_ROWS", 1)
+    monkeypatch.setattr(skew, "HOT_MAX_KEYS", 25)
+    forced = pipeline.Outputs(run_folder(spark, "skew-forced"))
+    pipeline.run_stages(spark, inputs, forced, ["listings_snapshot", "events_keying"])
+    assert S.normalize(pipeline.read_events(spark, forced).collect()) == S.normalize(pipeline.read_events(spark, plain).collect())
