@@ -72,3 +72,15 @@ def test_keying_with_every_key_hot_gives_the_same_outputs(spark, monkeypatch):
     forced = pipeline.Outputs(run_folder(spark, "skew-forced"))
     pipeline.run_stages(spark, inputs, forced, ["listings_snapshot", "events_keying"])
     assert S.normalize(pipeline.read_events(spark, forced).collect()) == S.normalize(pipeline.read_events(spark, plain).collect())
+
+
+def test_plain_path_matches_skew_path(spark):
+    big = spark.createDataFrame([(1, "x"), (None, "w"), (3, "v")], "k long, v string")
+    dim = spark.createDataFrame([(1, "one"), (None, "none")], "k long, name string")
+    hot = spark.createDataFrame([(1,)], "k long")
+    for how in ("left", "inner"):
+        for null_safe in (False, True):
+            plain = skew_safe_join(big, dim, "k", "k", None, how, null_safe=null_safe)
+            skewed = skew_safe_join(big, dim, "k", "k", hot, how, null_safe=null_safe)
+            assert plain.columns == skewed.columns
+            assert S.normalize(plain.collect()) == S.normalize(skewed.collect())

@@ -19,6 +19,14 @@ HOT_MAX_KEYS = 1000
 SPREAD = 1024
 
 
+def can_have_hot_keys(df: DataFrame, min_rows: int = HOT_MIN_ROWS) -> bool:
+    """False when ``df`` has fewer than ``min_rows`` rows, so no key can reach the hot threshold.
+
+    For a Parquet table the count comes from file footers, without reading any column.
+    """
+    return df.count() >= min_rows
+
+
 def hot_keys(weights: DataFrame, key: str, weight: str, min_rows: int = HOT_MIN_ROWS, max_keys: int = HOT_MAX_KEYS) -> DataFrame:
     """The at most ``max_keys`` keys whose ``weight`` (row count) is at least ``min_rows``, heaviest first."""
     heavy = weights.where(F.col(weight) >= min_rows)
@@ -30,7 +38,7 @@ def skew_safe_join(
     dim: DataFrame,
     big_key: str,
     dim_key: str,
-    hot: DataFrame,
+    hot: DataFrame | None,
     how: str = "left",
     null_safe: bool = False,
     spread: int = SPREAD,
@@ -38,12 +46,18 @@ def skew_safe_join(
     """Join ``dim`` (one row per key) to ``big`` on ``big_key == dim_key``, ``how`` being
     ``'left'`` or ``'inner'``; ``null_safe`` makes NULL match NULL.
 
-    ``hot`` is a one-column table of at most a bounded number of keys (see :func:`hot_keys`).
-    Returns the columns of ``big`` followed by the other columns of ``dim``.
+    ``hot`` is a one-column table of at most a bounded number of keys (see :func:`hot_keys`), or
+    None when no key can be hot, which gives a plain join. Returns the columns of ``big`` followed
+    by the other columns of ``dim``.
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
     attrs = [c for c in dim.columns if c != dim_key]
+    if hot is None:
+        side = dim.select(F.col(dim_key).alias("_p_key"), *[F.col(a).alias(f"_p_{a}") for a in attrs])
+        cond = big[big_key].eqNullSafe(side["_p_key"]) if null_safe else big[big_key] == side["_p_key"]
+        plain = big.join(side, cond, how)
+        return plain.select(*[big[c] for c in big.columns], *[F.col(f"_p_{a}").alias(a) for a in attrs])
     key_type = dict(dim.dtypes)[dim_key]
     hot_keys_only = hot.select(F.col(hot.columns[0]).cast(key_type).alias(dim_key))
     hot_dim = dim.join(F.broadcast(hot_keys_only), dim[dim_key].eqNullSafe(hot_keys_only[dim_key]), "left_semi")
