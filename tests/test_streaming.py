@@ -73,3 +73,15 @@ def test_ingest_keeps_repeated_rows_and_late_files(spark, tmp_path):
     assert sorted(str(r["dt"]) for r in rows) == ["2024-01-01", "2024-01-01", "2024-01-01", "2024-01-02"]
     assert {r["anonymized_listing_id"] for r in rows} == {"L1"}
     assert {r["event_ts"] for r in rows} == {dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)}
+
+
+def test_replayed_batch_overwrites_its_own_output(spark, tmp_path):
+    sink = str(tmp_path / "log")
+    write = streams.batch_log_writer(sink)
+    first = spark.createDataFrame([("2024-01-01", 2)], "dt string, count long")
+    write(first, 0)
+    write(spark.createDataFrame([("2024-01-01", 5), ("2024-01-02", 1)], "dt string, count long"), 1)
+    write(spark.createDataFrame([("2024-01-01", 5), ("2024-01-02", 1)], "dt string, count long"), 1)
+    got = sorted(tuple(r) for r in streams.read_batch_log(spark, sink, ["dt"]).collect())
+    assert got == [("2024-01-01", 5), ("2024-01-02", 1)]
+    assert spark.read.parquet(sink).count() == 3
