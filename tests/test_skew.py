@@ -1,11 +1,14 @@
 """Skew-safe joins give the same rows whether keys take the broadcast or the shuffle path."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tests import support as S
 from vitrine.operators import similarity, skew
 from vitrine.operators.identity import unify_users, visitor_profiles, visitor_user_pairs
 from vitrine.operators.skew import hot_keys, skew_safe_join
+from vitrine.operators.temporal import asof_join
 from vitrine.plans import pipeline
 from vitrine.plans.common import identity_events, read_table
 from vitrine.plans.similarity import feature_table
@@ -84,3 +87,16 @@ def test_plain_path_matches_skew_path(spark):
             skewed = skew_safe_join(big, dim, "k", "k", hot, how, null_safe=null_safe)
             assert plain.columns == skewed.columns
             assert S.normalize(plain.collect()) == S.normalize(skewed.collect())
+
+
+def test_asof_hot_path(spark):
+    snaps = spark.createDataFrame([("L", dt.date(2024, 1, 1), 1.0), ("L", dt.date(2024, 1, 5), 2.0)], "k string, snapshot_dt date, p double")
+    facts = spark.createDataFrame(
+        [("L", dt.date(2024, 1, d)) for d in (1, 1, 1, 4, 6)] + [(None, dt.date(2024, 1, 2)), ("L", None)], "k string, day date"
+    )
+    plain = asof_join(facts, snaps, "k", "day", "snapshot_dt", ["p"])
+    forced = asof_join(facts, snaps, "k", "day", "snapshot_dt", ["p"], hot_min_rows=1, hot_max_keys=2)
+    assert S.normalize(plain.collect()) == S.normalize(forced.collect())
+    assert sorted((str(r["day"]), r["p"]) for r in forced.collect() if r["k"] == "L" and r["day"]) == [
+        ("2024-01-01", 1.0), ("2024-01-01", 1.0), ("2024-01-01", 1.0), ("2024-01-04", 1.0), ("2024-01-06", 2.0)
+    ]
