@@ -1,40 +1,35 @@
 """Where jobs keep their outputs and intermediate tables.
 
-Jobs write under the shared folder the session names in ``spark.checkpoint.dir``, which on a
-cluster must be storage every executor can reach. When a local-mode session has none, a fresh
-temporary folder is taken and set as the checkpoint directory; a cluster session without one is an
-error, because a machine-local folder would not survive the loss of that machine.
+Jobs write under the shared folder the session names in ``spark.checkpoint.dir``, which must be
+storage that every executor can reach. A session without one is an error: a machine-local folder
+would not survive the loss of that machine.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new temporary folder only in local mode."""
+    """The session's checkpoint folder."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    context = None
-    try:
-        context = spark.sparkContext
-        configured = configured or context.getCheckpointDir()
-    except Exception:
-        context = None
-    if configured:
-        return str(configured).rstrip("/")
-    master = spark.conf.get("spark.master", "") if context is None else context.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running vitrine jobs")
-    folder = tempfile.mkdtemp(prefix="vitrine-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    if context is not None:
-        context.setCheckpointDir(folder)
-    return folder
+    if not configured:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder when building the session; jobs write there")
+    return str(configured).rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of job ``name`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/vitrine/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint root and read it back.
+
+    What follows starts from stored rows, so a lost executor never repeats the work before.
+    """
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
