@@ -42,7 +42,8 @@ RULES = (
 )
 
 
-def _words(text: Column) -> Column:
+def word_array(text: Column) -> Column:
+    """The words of a text: its longest runs without ASCII white space."""
     return F.array_remove(F.split(text, BLANKS), "")
 
 
@@ -58,7 +59,7 @@ def counted(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     symbols = F.regexp_count(whole, F.lit(r"[#*$%&|<>]"))
-    split = docs.select(*names, _words(whole).alias("_words"), lines.alias("_lines"), symbols.alias("_symbols"))
+    split = docs.select(*names, word_array(whole).alias("_words"), lines.alias("_lines"), symbols.alias("_symbols"))
     n = F.size("_words")
     window = lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(WINDOW)])
     runs = F.when(n >= WINDOW, F.transform(F.sequence(F.lit(0), n - WINDOW), window)).otherwise(F.array().cast("array<bigint>"))

@@ -18,7 +18,7 @@ _WORD_STEP = 0xD1342543DE82EF95
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of each value over all 64 (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -54,7 +54,7 @@ class Splitter:
         if lower:
             code[65:91] += np.uint64(32)
         self.in_word = ~np.isin(code, np.frombuffer(separators, np.uint8))
-        self.value = _mixed(code + np.uint64(1))
+        self.value = mixed(code + np.uint64(1))
 
 
 BLANKS = bytes([32, *range(9, 14)])
@@ -65,11 +65,12 @@ ALPHANUMERIC = Splitter(PUNCTUATION, lower=True)
 
 
 class Words:
-    """The words of some texts: ``starts`` and ``ends`` in ``data``, ``hashes``, and ``first``, the
-    index of each text's first word (with the number of all words at the end)."""
+    """The words of some texts: ``starts`` and ``ends`` in the bytes, ``hashes``, ``origin``, where
+    each text starts, and ``first``, the index of each text's first word; the last two end with the
+    number of all bytes and words."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, splitter: Splitter) -> None:
-        self.data = data
+        self.origin = offsets
         inside = np.zeros(len(data) + 1, bool)
         inside[:-1] = splitter.in_word[data]
         edge = np.zeros(len(data) + 1, bool)
@@ -80,7 +81,7 @@ class Words:
         self.ends = np.flatnonzero(before & (edge | ~inside))
         total = _running(splitter.value[data], _BYTE_STEP)
         back = _steps(_BYTE_STEP, len(data) + 1)[1]
-        self.hashes = _mixed((total[self.ends] - total[self.starts]) * back[self.starts])
+        self.hashes = mixed((total[self.ends] - total[self.starts]) * back[self.starts])
         self.first = np.searchsorted(self.starts, offsets)
         self._total: np.ndarray | None = None
 
@@ -98,7 +99,7 @@ class Words:
         if self._total is None:
             self._total = _running(self.hashes, _WORD_STEP)
         back = _steps(_WORD_STEP, n)[1]
-        hashes = _mixed((self._total[length : length + n] - self._total[:n]) * back)
+        hashes = mixed((self._total[length : length + n] - self._total[:n]) * back)
         last = np.repeat(self.first[1:], self.counts)[:n]
         return hashes, np.arange(length, length + n) <= last
 
@@ -128,8 +129,8 @@ def slices(column: pa.Array, splitter: Splitter, size: int = SLICE_BYTES) -> Ite
         at = to
 
 
-def _sliding(x: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
-    """``best`` of each ``width`` neighbours, by doubling."""
+def sliding(x: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
+    """``best`` of each ``width`` neighbours, by doubling; ``x`` has at least as many."""
     done = 1
     while 2 * done <= width:
         x = best(x[:-done], x[done:])
@@ -145,8 +146,8 @@ def winnowed(hashes: np.ndarray, valid: np.ndarray, width: int) -> np.ndarray:
     """
     if len(hashes) < width:
         return np.zeros(0, np.int64)
-    least = _sliding(hashes, width, np.minimum)
+    least = sliding(hashes, width, np.minimum)
     # A text's valid runs are neighbours, and at least one invalid run follows them.
-    least[~(valid[width - 1 :] & (_sliding(valid.astype(np.uint8), width, np.minimum) > 0))] = 0
+    least[~(valid[width - 1 :] & (sliding(valid.astype(np.uint8), width, np.minimum) > 0))] = 0
     padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
-    return np.flatnonzero((_sliding(padded, width, np.maximum) == hashes) & valid)
+    return np.flatnonzero((sliding(padded, width, np.maximum) == hashes) & valid)
