@@ -43,6 +43,17 @@ def test_event_day_counts_accept_three_days_of_lateness(spark, tmp_path):
     assert got == {dt.date(2024, 1, 10): (3, 1), dt.date(2024, 1, 13): (1, 0)}
 
 
+def test_event_day_counts_keep_late_files_and_survive_a_wrong_clock(spark, tmp_path):
+    source, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    row = lambda day: {"collector_timestamp": epoch_ms(day), "event_type": "VIEW"}
+    waves = [("2024-01-10", [row("2024-01-10")] * 5 + [row("2030-01-01")]), ("2024-01-13", [row("2024-01-13")]), ("2024-01-13", [row("2024-01-10")] * 2)]
+    for k, (day, rows) in enumerate(waves):
+        write_day(source, day, rows, f"part{k}.csv")
+        streams.event_day_counts_stream(spark, f"{source}/*", sink, ckpt).awaitTermination()
+    got = {r["event_day"]: (r["events"], r["late"]) for r in streams.read_batch_log(spark, sink, ["event_day"]).collect()}
+    assert got == {dt.date(2024, 1, 10): (7, 2), dt.date(2024, 1, 13): (1, 0), dt.date(2030, 1, 1): (1, 0)}
+
+
 def test_identity_map_drops_visitors_past_the_limit(spark, tmp_path):
     source, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     # Made-up listing, visitor and user ids for the test.

@@ -136,8 +136,8 @@ def event_day_counts_stream(
 
     A row counts only when its arrival day is at most ``lateness_days`` after its event day; ``late``
     counts the counted rows that arrived after their event day. Rows without a collector time are
-    ignored. A watermark of the same length on the event day lets Spark drop the state of days that
-    can no longer change.
+    ignored. The state is one row per day, and no watermark drops rows: files of one arrival day may
+    come in any order, and a single wrong clock doesn't close the days before it.
     """
     stream = read_event_stream(spark, source, max_files_per_trigger, null_value=null_value)
     event_day = utc_date(epoch_ms_to_ts("collector_timestamp"))
@@ -146,11 +146,8 @@ def event_day_counts_stream(
         stream.select(event_day.alias("event_day"), arrival.alias("arrival_day"))
         .where(F.col("event_day").isNotNull())
         .where(F.datediff("arrival_day", "event_day") <= lateness_days)
-        .withColumn("event_day_ts", F.col("event_day").cast("timestamp"))
-        .withWatermark("event_day_ts", f"{lateness_days} days")
     )
-    counts = rows.groupBy("event_day_ts").agg(
-        F.first("event_day").alias("event_day"),
+    counts = rows.groupBy("event_day").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("arrival_day") > F.col("event_day")).alias("late"),
     )
