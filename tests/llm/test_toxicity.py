@@ -42,3 +42,10 @@ def test_without_two_classes_the_score_is_the_rate(spark):
     docs = spark.createDataFrame([(1, "a b", 0), (2, None, 0)], "doc_id long, text string, toxic int")
     assert [r.score for r in toxicity.scored(docs, toxicity.trained(docs)).collect()] == pytest.approx([0.25, 0.25])
     assert toxicity.scored(docs.limit(0), toxicity.trained(docs.limit(0))).count() == 0
+
+
+def test_training_takes_each_labelled_text_once_per_row(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, None), (None, "d")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, None), (3, 0), (4, 1), (None, 1)], "doc_id long, toxic int")
+    got = sorted((r.doc_id, r.text or "", r.toxic) for r in toxicity.drawn(docs, labels).collect())
+    assert got == [(1, "a", 1), (1, "b", 1), (3, "", 0)]

@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from vitrine.llm import arrow
 from vitrine.llm.words import LOWER_CASED, mixed, slices, texts
+from vitrine.session import stored
 
 LETTERS = 3
 DECAY = 0.9
@@ -164,13 +165,21 @@ def _describe(landmarks: list[bytes]):
     return run
 
 
+def drawn(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled texts that training takes, chosen by id before any text is moved."""
+    ids = docs.select("doc_id").join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id").distinct()
+    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(MOST_TRAINING)
+    # No more rows than training takes.
+    return docs.join(F.broadcast(chosen), "doc_id")
+
+
 def trained(labelled: DataFrame) -> Model:
     """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1; rows with another label are left out).
 
     At most 5,000 texts take part. Without toxic or without other texts every score is the rate.
     """
     rows = labelled.where("toxic in (0, 1)").select(F.xxhash64("doc_id").alias("_draw"), F.col("toxic").cast("int").alias("toxic"), "text")
-    training = rows.orderBy("_draw").limit(MOST_TRAINING).drop("_draw")
+    training = stored(rows.orderBy("_draw").limit(MOST_TRAINING).drop("_draw"), "toxicity-training")
     landmarks = _pointed_out(training)
     schema = arrow.extended(training.schema, ["toxic"], {"features": ArrayType(DoubleType())})
     found = training.mapInArrow(_describe(landmarks), schema).collect()
@@ -202,6 +211,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled ones that are not held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = trained(docs.join(labels, "doc_id").where(~held_out()))
+    model = trained(drawn(docs, labels.where(~held_out())))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored(docs, model, keep=["doc_id"]).select("doc_id", held_out().alias("held_out"), "score", predicted)
