@@ -3,7 +3,7 @@
 import re
 
 from tests import support as S
-from vitrine.plans import events, identity, listings, similarity
+from vitrine.plans import events, identity, listings, pipeline, similarity
 
 
 def plan_text(df) -> str:
@@ -29,9 +29,11 @@ def test_table_jobs_run_without_python(spark):
 
 
 def test_only_bounded_tables_use_a_single_partition(spark):
-    """Single-partition exchanges appear only over the per-bucket offset table of the key maps."""
+    """Single-partition exchanges appear only over the per-bucket offset table of the key maps and
+    over one partial sum per task."""
     plan = plan_text(identity.user_key_map(spark, S.data_dir("sf0.001")))
-    singles = [line for line in plan.splitlines() if "SinglePartition" in line]
+    lines = plan.splitlines()
+    singles = [line for line, below in zip(lines, lines[1:]) if "SinglePartition" in line and "functions=[partial_sum(" not in below]
     assert len(singles) <= 1
 
 
@@ -40,3 +42,16 @@ def test_newest_version_is_limited_before_the_shuffle(spark):
     df._jdf.queryExecution().executedPlan()
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in optimized
+
+
+def test_user_key_map_reads_only_what_it_needs(spark):
+    plan = plan_text(identity.user_key_map(spark, S.data_dir("sf0.001")))
+    reads = [set(re.findall(r"(\w+)#", r)) for r in re.findall(r"FileScan parquet \[([^\]]*)\]", plan)]
+    wanted = {"anonymized_listing_id", "anonymized_user_id", "anonymized_anonymous_id", "collector_timestamp", "dt"}
+    assert [r - wanted for r in reads if "anonymized_anonymous_id" in r and r - wanted] == []
+
+
+def test_reports_on_stored_outputs_prune_days(spark):
+    out = pipeline.run_on_tables(spark, S.data_dir("sf0.001"), "report-test")
+    plan = plan_text(pipeline.daily_volume(spark, out, "2024-02-01", "2024-03-01"))
+    assert re.search(r"PartitionFilters: \[[^\]]*dt#\d+ >= 2024-02-01", plan)

@@ -41,3 +41,12 @@ def test_held_out_accuracy(spark, steps):
     popular = hit_rate(popularity_baseline(train), test).first()["hit_rate"]
     assert smoothed >= raw
     assert smoothed >= popular - 0.02
+
+
+def test_a_listing_keeps_to_its_own_next_listing(spark):
+    # Listing 1 is nearly always followed by 2, which no other listing is; a third of the rest go on to 9.
+    steps = [(1, 2)] * 9 + [(1, 9)] + [(s, 9) for s in range(20, 60)] + [(s, s + 1) for s in range(60, 140)]
+    transitions = spark.createDataFrame(steps, "listing_id long, next_listing_id long")
+    model = train_next_listing(transitions, k=3).collect()
+    assert {(r["listing_id"], r["next_listing_id"]) for r in model if r["rank"] == 1} >= {(1, 2), (20, 9)}
+    assert all(r["listing_id"] != r["next_listing_id"] for r in model)

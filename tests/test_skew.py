@@ -19,17 +19,18 @@ def test_hot_and_cold_paths_agree_on_identity(spark):
     folder = S.data_dir("odd")
     events = identity_events(read_table(spark, folder, "interactions"), read_table(spark, folder, "listing_versions"))
     profiles = visitor_profiles(visitor_user_pairs(events, "anonymized_anonymous_id", "anonymized_user_id"))
-    cold = unify_users(events, profiles, "anonymized_anonymous_id", "anonymized_user_id")
-    hot = unify_users(events, profiles, "anonymized_anonymous_id", "anonymized_user_id", hot_min_rows=1, hot_max_keys=50)
-    every = unify_users(events, profiles, "anonymized_anonymous_id", "anonymized_user_id", hot_min_rows=1, hot_max_keys=100000)
+    cold = unify_users(events, profiles, "anonymized_anonymous_id", "anonymized_user_id", hot_share=1)
+    hot = unify_users(events, profiles, "anonymized_anonymous_id", "anonymized_user_id", hot_share=50)
+    every = unify_users(events, profiles, "anonymized_anonymous_id", "anonymized_user_id", hot_share=10**9)
     expected = S.normalize(cold.collect())
     assert S.normalize(hot.collect()) == expected
     assert S.normalize(every.collect()) == expected
 
 
-def test_hot_keys_are_bounded_and_heaviest(spark):
+def test_hot_keys_hold_a_share_of_all_rows(spark):
     weights = spark.createDataFrame([("a", 10), ("b", 50), (None, 70), ("c", 5)], "k string, n long")
-    assert [r[0] for r in hot_keys(weights, "k", "n", min_rows=6, max_keys=2).collect()] == [None, "b"]
+    assert {r[0] for r in hot_keys(weights, "k", "n", share=3).collect()} == {None, "b"}
+    assert hot_keys(weights.limit(0), "k", "n").count() == 0
 
 
 def test_inner_and_null_keys(spark):
@@ -51,8 +52,8 @@ def test_enrichment_hot_path(spark):
     pipeline.run_stages(spark, pipeline.tables_in(S.data_dir("sf0.001")), out, ["listings_snapshot", "events_keying"])
     events = pipeline.read_events(spark, out)
     listings = spark.read.parquet(out.listings)
-    plain = pipeline.enrich_events(events, listings)
-    forced = pipeline.enrich_events(events, listings, hot_min_rows=1, hot_max_keys=20)
+    plain = pipeline.enrich_events(events, listings, hot_share=1)
+    forced = pipeline.enrich_events(events, listings, hot_share=10**9)
     assert S.normalize(plain.collect()) == S.normalize(forced.collect())
     assert plain.where(F.col("listing_id").isNull()).count() == 0
 
@@ -61,29 +62,29 @@ def test_pair_scores_hot_path(spark):
     folder = S.data_dir("odd")
     features = feature_table(read_table(spark, folder, "listing_versions"))
     pairs = similarity.candidate_pairs(read_table(spark, folder, "candidate_lists"))
-    plain = similarity.score_pairs(pairs, features)
-    forced = similarity.score_pairs(pairs, features, hot_min_rows=1, hot_max_keys=30)
+    plain = similarity.score_pairs(pairs, features, hot_share=1)
+    forced = similarity.score_pairs(pairs, features, hot_share=10**9)
     assert S.normalize(plain.collect()) == S.normalize(forced.collect())
 
 
 def test_keying_with_every_key_hot_gives_the_same_outputs(spark, monkeypatch):
     inputs = pipeline.tables_in(S.data_dir("odd"))
+    monkeypatch.setattr(skew, "HOT_SHARE", 1)
     plain = pipeline.Outputs(run_folder(spark, "skew-plain"))
     pipeline.run_stages(spark, inputs, plain, ["listings_snapshot", "events_keying"])
-    monkeypatch.setattr(skew, "HOT_MIN_ROWS", 1)
-    monkeypatch.setattr(skew, "HOT_MAX_KEYS", 25)
+    monkeypatch.setattr(skew, "HOT_SHARE", 10**9)
     forced = pipeline.Outputs(run_folder(spark, "skew-forced"))
     pipeline.run_stages(spark, inputs, forced, ["listings_snapshot", "events_keying"])
     assert S.normalize(pipeline.read_events(spark, forced).collect()) == S.normalize(pipeline.read_events(spark, plain).collect())
 
 
-def test_plain_path_matches_skew_path(spark):
+def test_no_hot_key_matches_a_hot_key(spark):
     big = spark.createDataFrame([(1, "x"), (None, "w"), (3, "v")], "k long, v string")
     dim = spark.createDataFrame([(1, "one"), (None, "none")], "k long, name string")
     hot = spark.createDataFrame([(1,)], "k long")
     for how in ("left", "inner"):
         for null_safe in (False, True):
-            plain = skew_safe_join(big, dim, "k", "k", None, how, null_safe=null_safe)
+            plain = skew_safe_join(big, dim, "k", "k", hot.limit(0), how, null_safe=null_safe, spread_by=["v"])
             skewed = skew_safe_join(big, dim, "k", "k", hot, how, null_safe=null_safe)
             assert plain.columns == skewed.columns
             assert S.normalize(plain.collect()) == S.normalize(skewed.collect())
@@ -94,8 +95,8 @@ def test_asof_hot_path(spark):
     facts = spark.createDataFrame(
         [("L", dt.date(2024, 1, d)) for d in (1, 1, 1, 4, 6)] + [(None, dt.date(2024, 1, 2)), ("L", None)], "k string, day date"
     )
-    plain = asof_join(facts, snaps, "k", "day", "snapshot_dt", ["p"])
-    forced = asof_join(facts, snaps, "k", "day", "snapshot_dt", ["p"], hot_min_rows=1, hot_max_keys=2)
+    plain = asof_join(facts, snaps, "k", "day", "snapshot_dt", ["p"], hot_share=1)
+    forced = asof_join(facts, snaps, "k", "day", "snapshot_dt", ["p"], hot_share=3)
     assert S.normalize(plain.collect()) == S.normalize(forced.collect())
     assert sorted((str(r["day"]), r["p"]) for r in forced.collect() if r["k"] == "L" and r["day"]) == [
         ("2024-01-01", 1.0), ("2024-01-01", 1.0), ("2024-01-01", 1.0), ("2024-01-04", 1.0), ("2024-01-06", 2.0)

@@ -12,10 +12,12 @@ but it does get a fill user, which is joined back with a null-safe equality.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.skew import HOT_MAX_KEYS, HOT_MIN_ROWS, hot_keys, skew_safe_join
+from vitrine.operators.skew import HOT_SHARE, hot_keys, skew_safe_join
 
 COLLISION_LIMIT = 7
 STRATEGIES = ("min_id", "most_frequent")
@@ -87,15 +89,15 @@ def unify_users(
     fill: bool = True,
     limit: int = COLLISION_LIMIT,
     out: str = "unified_user_id",
-    hot_min_rows: int = HOT_MIN_ROWS,
-    hot_max_keys: int = HOT_MAX_KEYS,
+    hot_share: int = HOT_SHARE,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``out`` = own user, else the resolved user, else the fill user, else the visitor id.
 
     A visitor resolves when its id is non-NULL and it has 1 to ``limit`` users. The fill applies
     to every visitor, whatever its number of users, NULL ids included; ``fill=False`` skips it.
-    Visitors with at least ``hot_min_rows`` events (the ``hot_max_keys`` heaviest at most) are
-    joined by broadcast, so a shared device id does not load one task with its events.
+    Visitors with at least one event in ``hot_share`` are joined by broadcast, so a shared device
+    id does not load one task with its events; ``spread_by`` names columns that tell them apart.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; expected one of {STRATEGIES}")
@@ -106,7 +108,7 @@ def unify_users(
         F.when(resolvable, chosen).alias("_resolved"),
         (F.col("fill_user") if fill else F.lit(None).cast("string")).alias("_fill"),
     )
-    hot = hot_keys(profiles, "anonymous_id", "n_rows", hot_min_rows, hot_max_keys)
-    joined = skew_safe_join(events, per_visitor, anonymous, "_anon", hot, "left", null_safe=True)
+    hot = hot_keys(profiles, "anonymous_id", "n_rows", hot_share)
+    joined = skew_safe_join(events, per_visitor, anonymous, "_anon", hot, "left", null_safe=True, spread_by=spread_by)
     unified = F.coalesce(F.col(user), F.col("_resolved"), F.col("_fill"), F.col(anonymous))
     return joined.withColumn(out, unified).drop("_resolved", "_fill")

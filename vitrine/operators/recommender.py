@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: How strongly popularity pulls, for each distinct next listing seen after a listing.
+SMOOTHING = 8.0
+
 
 def session_transitions(
     events: DataFrame,
@@ -44,37 +47,43 @@ def holdout_split(transitions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, test
 
 
-def popular_next(transitions: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent next listings overall, with their share of all steps."""
+def popularity(transitions: DataFrame) -> DataFrame:
+    """``(next_listing_id, popularity)``: each next listing's share of all steps."""
     counts = transitions.groupBy("next_listing_id").agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.orderBy(F.desc("_n"), "next_listing_id").limit(k)
-    return top.select("next_listing_id", (F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias("popularity"))
+    total = transitions.agg(F.count(F.lit(1))).scalar()
+    return counts.select("next_listing_id", (F.col("_n") / total).alias("popularity"))
+
+
+def popularity_baseline(transitions: DataFrame, k: int = 10) -> DataFrame:
+    """For every listing the ``k`` most popular next listings other than itself."""
+    top = popularity(transitions).orderBy(F.desc("popularity"), "next_listing_id").limit(k + 1)
+    # One more than k popular listings, so that k are left without the listing itself.
+    offered = transitions.select("listing_id").distinct().crossJoin(F.broadcast(top)).where("next_listing_id != listing_id")
+    order = Window.partitionBy("listing_id").orderBy(F.desc("popularity"), "next_listing_id")
+    return offered.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k).drop("_rank")
 
 
-def train_next_listing(transitions: DataFrame, k: int = 10, smoothing: float = 100.0) -> DataFrame:
+def train_next_listing(transitions: DataFrame, k: int = 10, smoothing: float = SMOOTHING) -> DataFrame:
     """Top ``k`` next listings per listing: ``(listing_id, next_listing_id, transitions,
     probability, rank)``.
 
-    Candidates are the listing's observed next listings and the ``k`` globally most popular ones.
-    ``probability`` is the additively smoothed estimate ``(transitions + smoothing * popularity) /
-    (outgoing steps + smoothing)``, so a listing with few observed steps leans on popularity and
-    one with many leans on its own transitions; ``rank`` orders by it.
+    Candidates are the listing's observed next listings and the ``k`` most popular others.
+    ``probability`` is ``(transitions + s * popularity) / (outgoing steps + s)``, where ``s`` is
+    ``smoothing`` times the listing's number of distinct next listings: a listing that is nearly
+    always followed by the same few keeps to them, and one whose next listing has been new each
+    time leans on popularity. ``rank`` orders by it.
     """
     counts = transitions.groupBy("listing_id", "next_listing_id").agg(F.count(F.lit(1)).alias("transitions"))
-    # At most k rows, offered after every listing.
-    fills = transitions.select("listing_id").distinct().join(F.broadcast(popular_next(transitions, k)), how="cross")
-    candidates = counts.unionByName(
-        fills.select("listing_id", "next_listing_id", F.lit(0).cast("bigint").alias("transitions")),
-    ).join(F.broadcast(popular_next(transitions, k)), "next_listing_id", "left")
-    merged = candidates.groupBy("listing_id", "next_listing_id").agg(
-        F.sum("transitions").alias("transitions"), F.max(F.coalesce("popularity", F.lit(0.0))).alias("_pop")
-    )
+    fills = popularity_baseline(transitions, k).select("listing_id", "next_listing_id", F.lit(0).cast("bigint").alias("transitions"))
+    merged = counts.unionByName(fills).groupBy("listing_id", "next_listing_id").agg(F.sum("transitions").alias("transitions"))
+    merged = merged.join(popularity(transitions), "next_listing_id")
     by_listing = Window.partitionBy("listing_id")
     outgoing = F.sum("transitions").over(by_listing)
-    smoothed = (F.col("transitions") + F.lit(smoothing) * F.col("_pop")) / (outgoing + F.lit(smoothing))
-    ranked = merged.withColumn("probability", smoothed)
+    pull = F.lit(smoothing) * F.count_if(F.col("transitions") > 0).over(by_listing)
+    probability = (F.col("transitions") + pull * F.col("popularity")) / (outgoing + pull)
+    scored = merged.select("listing_id", "next_listing_id", "transitions", probability.alias("probability"))
     order = by_listing.orderBy(F.desc("probability"), F.col("next_listing_id"))
-    return ranked.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k).drop("_pop")
+    return scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
 
 
 def hit_rate(model: DataFrame, test: DataFrame) -> DataFrame:
@@ -87,10 +96,3 @@ def hit_rate(model: DataFrame, test: DataFrame) -> DataFrame:
         F.count("_hit").alias("hits"),
         F.try_divide(F.count("_hit").cast("double"), F.count(F.lit(1))).alias("hit_rate"),
     )
-
-
-def popularity_baseline(transitions: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most popular next listings offered after every listing, for comparison."""
-    sources = transitions.select("listing_id").distinct()
-    # The popular table has at most k rows.
-    return sources.join(F.broadcast(popular_next(transitions, k)), how="cross")

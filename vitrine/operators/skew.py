@@ -1,8 +1,8 @@
 """Joins that stay balanced when a few keys carry a large share of the rows.
 
 A key such as a shared device id or a popular listing can hold a third of all events. In a plain
-shuffle join every row of that key lands in one task. Here the heaviest keys are found from an
-aggregate that already exists (at most ``max_keys`` of them, so the table is bounded), and the dimension
+shuffle join every row of that key lands in one task. Here a key is hot when it holds at least one
+row in ``HOT_SHARE``, so there are never more than that many hot keys, and the dimension
 rows of those keys are broadcast: big-side rows with a hot key are joined in place, without a
 shuffle. The other rows go through an ordinary shuffle join in which hot and NULL keys are
 replaced by dummy keys spread over ``spread`` values that match nothing, so no partition receives a
@@ -11,26 +11,27 @@ hot key's rows. Each big-side row is read once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_MIN_ROWS = 1_000_000
-HOT_MAX_KEYS = 1000
+HOT_SHARE = 1000
 SPREAD = 1024
 
 
-def can_have_hot_keys(df: DataFrame, min_rows: int = HOT_MIN_ROWS) -> bool:
-    """False when ``df`` has fewer than ``min_rows`` rows, so no key can reach the hot threshold.
+def hot_keys(weights: DataFrame, key: str, weight: str, share: int = HOT_SHARE) -> DataFrame:
+    """The keys that hold at least one row in ``share``; there are at most ``share`` of them.
 
-    For a Parquet table the count comes from file footers, without reading any column.
+    ``weights`` has one row per key with its row count in ``weight``.
     """
-    return df.count() >= min_rows
+    total = weights.agg(F.sum(weight)).scalar()
+    return weights.where(F.col(weight) * F.lit(share) >= total).select(key)
 
 
-def hot_keys(weights: DataFrame, key: str, weight: str, min_rows: int = HOT_MIN_ROWS, max_keys: int = HOT_MAX_KEYS) -> DataFrame:
-    """The at most ``max_keys`` keys whose ``weight`` (row count) is at least ``min_rows``, heaviest first."""
-    heavy = weights.where(F.col(weight) >= min_rows)
-    return heavy.orderBy(F.desc(weight), F.asc_nulls_first(key)).limit(max_keys).select(key)
+def heaviest(df: DataFrame, key: str, share: int = HOT_SHARE) -> DataFrame:
+    """The hot keys of ``df``, counted from its rows."""
+    return hot_keys(df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")), key, "_rows", share)
 
 
 def skew_safe_join(
@@ -38,26 +39,23 @@ def skew_safe_join(
     dim: DataFrame,
     big_key: str,
     dim_key: str,
-    hot: DataFrame | None,
+    hot: DataFrame,
     how: str = "left",
     null_safe: bool = False,
+    spread_by: Sequence[str] | None = None,
     spread: int = SPREAD,
 ) -> DataFrame:
     """Join ``dim`` (one row per key) to ``big`` on ``big_key == dim_key``, ``how`` being
     ``'left'`` or ``'inner'``; ``null_safe`` makes NULL match NULL.
 
-    ``hot`` is a one-column table of at most a bounded number of keys (see :func:`hot_keys`), or
-    None when no key can be hot, which gives a plain join. Returns the columns of ``big`` followed
-    by the other columns of ``dim``.
+    ``hot`` is a one-column table of a bounded number of keys (see :func:`hot_keys`). The rows of
+    hot keys are spread by a hash of ``spread_by``, all columns unless given; naming a few that the
+    job reads anyway keeps the others out of the scan. Returns the columns of ``big`` followed by
+    the other columns of ``dim``.
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
     attrs = [c for c in dim.columns if c != dim_key]
-    if hot is None:
-        side = dim.select(F.col(dim_key).alias("_p_key"), *[F.col(a).alias(f"_p_{a}") for a in attrs])
-        cond = big[big_key].eqNullSafe(side["_p_key"]) if null_safe else big[big_key] == side["_p_key"]
-        plain = big.join(side, cond, how)
-        return plain.select(*[big[c] for c in big.columns], *[F.col(f"_p_{a}").alias(a) for a in attrs])
     key_type = dict(dim.dtypes)[dim_key]
     hot_keys_only = hot.select(F.col(hot.columns[0]).cast(key_type).alias(dim_key))
     hot_dim = dim.join(F.broadcast(hot_keys_only), dim[dim_key].eqNullSafe(hot_keys_only[dim_key]), "left_semi")
@@ -70,7 +68,7 @@ def skew_safe_join(
 
     is_hot = F.col("_h_hit").isNotNull()
     raw_key = F.col(big_key).cast("string")
-    hashable = [F.col(c) for c, t in big.dtypes if "map<" not in t]
+    hashable = [F.col(c) for c, t in big.dtypes if "map<" not in t and (spread_by is None or c in spread_by)]
     spread_key = F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(*hashable), F.lit(spread)).cast("string"))
     if null_safe:
         shuffle_key = F.when(is_hot, spread_key).otherwise(F.coalesce(raw_key, F.lit("")))

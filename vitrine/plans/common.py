@@ -67,7 +67,7 @@ def visitor_table(events: DataFrame) -> DataFrame:
 def unified_events(interactions: DataFrame, versions: DataFrame, strategy: str = "min_id", fill: bool = True) -> DataFrame:
     """Identity events with ``unified_user_id`` (own, resolved, fill, then visitor id)."""
     events = identity_events(interactions, versions)
-    return unify_users(events, visitor_table(events), ANONYMOUS_ID, USER_ID, strategy=strategy, fill=fill)
+    return unify_users(events, visitor_table(events), ANONYMOUS_ID, USER_ID, strategy=strategy, fill=fill, spread_by=[USER_ID, "event_ts"])
 
 
 def located_unified_events(interactions: DataFrame, versions: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.operators.recommender import hit_rate, holdout_split, session_transitions, train_next_listing
+from vitrine.operators.recommender import hit_rate, holdout_split, popularity_baseline, session_transitions, train_next_listing
 from vitrine.plans.pipeline import read_events, run_on_tables
 from vitrine.sources.parquet import write_table
 
@@ -13,12 +14,16 @@ def sequential_recommender_training(spark: SparkSession, folder: str, k: int = 1
     """Train the next-listing model on processed events' session sequences and write it.
 
     Each session's last step is held out; the model is trained on the other steps and written to
-    ``next_listing_model`` with its held-out hit rate in ``next_listing_evaluation``.
+    ``next_listing_model``, with its held-out hit rate and that of plain popularity in
+    ``next_listing_evaluation``.
     """
     out = run_on_tables(spark, folder, "sequential_recommender_training")
-    train, test = holdout_split(session_transitions(read_events(spark, out)))
+    steps_path = f"{out.root}/session_steps"
+    write_table(session_transitions(read_events(spark, out)), steps_path)
+    train, test = holdout_split(spark.read.parquet(steps_path))
     model_path = f"{out.root}/next_listing_model"
     write_table(train_next_listing(train, k), model_path)
     model = spark.read.parquet(model_path)
-    write_table(hit_rate(model, test), f"{out.root}/next_listing_evaluation")
+    popular = hit_rate(popularity_baseline(train, k), test).select(F.col("hit_rate").alias("popularity_hit_rate"))
+    write_table(hit_rate(model, test).crossJoin(popular), f"{out.root}/next_listing_evaluation")
     return model
