@@ -1,6 +1,9 @@
 import random
 
+import pyarrow as pa
+
 from vitrine.llm import repeated_passages as passages
+from vitrine.llm.words import AS_WRITTEN, slices
 
 
 def brute(rows):
@@ -44,3 +47,17 @@ def test_a_run_may_span_batches(spark):
     got = {r.doc_id: (r.n_removed, r.text) for r in passages.without_repeats(docs).collect()}
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert got == {i: (90, f"x{i} y{i}") if i else (0, f"x0 {text} y0") for i in range(300)}
+
+
+def test_windows_whose_hashes_partly_agree_stay(spark):
+    # Searched for: the two windows differ in their last word only, and the lowest 40 bits of their hashes agree.
+    same = " ".join(f"w{i}" for i in range(49))
+    docs = spark.createDataFrame([(1, f"{same} x233683"), (2, f"{same} x618067"), (3, f"{same} x618067")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in passages.without_repeats(docs).collect()} == {1: 0, 2: 0, 3: 50}
+
+
+def test_letters_tell_windows_apart_on_their_own():
+    texts = ["a bc  d a bc d", "ab c d", "a b cd", "a bc e"]
+    found = [w.spelled(3).tolist() for _, _, w in slices(pa.array(texts), AS_WRITTEN, size=1)]
+    assert found[0][0] == found[0][3]
+    assert len({found[0][0], *(f[0] for f in found[1:])}) == 4

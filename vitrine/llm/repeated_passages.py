@@ -7,12 +7,15 @@ they start in, and each document is parsed against every block that holds any of
 factors are the longest stretches whose windows an earlier document holds. Where one factor ends
 and another begins, the windows that cross the boundary were looked up as well, so none is missed.
 
-Neighbouring windows mostly belong to the same run and travel together, 5 bytes to a window.
+Runs that only one document holds repeat nothing, so a first pass finds the others and only their
+windows travel. Two independent hashes, 95 bits in all, tell windows apart. Neighbouring windows
+mostly belong to the same run and travel together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,70 +25,123 @@ from pyspark.sql.types import LongType
 
 from vitrine.llm import arrow
 from vitrine.llm.quality import word_array
-from vitrine.llm.words import AS_WRITTEN, mixed, slices, sliding
+from vitrine.llm.words import AS_WRITTEN, Words, slices, sliding
 
 WINDOW = 50
 RUN = 14
 NEIGHBOURS = WINDOW - RUN + 1
-_BYTES = 5
+_WINDOW_HASH = np.dtype([("words", "<u8"), ("letters", "<u4")])
 _PLACE_BITS = np.uint64(20)
+#: Marks for runs, shared by runs with the same lowest bits: a wrong mark costs some traffic, never a result.
+_MARK_BITS = 28
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of neighbouring windows that belong to the same run: the run's hash, the document,
-    the first window's word, and the windows' hashes."""
+class Stretches(NamedTuple):
+    """Stretches of neighbouring windows that belong to the same run, for some rows of a batch."""
+
+    run: np.ndarray
+    row: np.ndarray
+    start: np.ndarray  # the first window's word in its text
+    first: np.ndarray  # the first window's place in ``window``, then the number of all
+    window: np.ndarray  # each window's place among the words
+    words: Words
+
+
+def _stretches(column: pa.Array) -> Iterator[Stretches]:
+    for at, _, words in slices(column, AS_WRITTEN):
+        windows, valid = words.runs(WINDOW)
+        if not valid.any():
+            continue
+        runs, _ = words.runs(RUN)
+        # The lowest bits hold the place, so the smallest value also tells where it stands.
+        low = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
+        placed = (runs & ~low) | (np.arange(len(runs), dtype=np.uint64) & low)
+        here = np.arange(len(windows))
+        owner = here + (sliding(placed, NEIGHBOURS, np.minimum) - here.astype(np.uint64) & low).astype(np.int64)
+        owner, here = owner[valid], here[valid]
+        first = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (here[1:] != here[:-1] + 1)]))
+        row = np.searchsorted(words.first, here[first], "right") - 1
+        yield Stretches(runs[owner[first]], at + row, here[first] - words.first[row], np.append(first, len(here)), here, words)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The run of each stretch and its document."""
     for batch in batches:
-        doc, row_key = (np.asarray(batch.column(c)) for c in ("doc_id", "row_key"))
-        for at, _, words in slices(batch.column("text"), AS_WRITTEN):
-            windows, valid = words.runs(WINDOW)
-            if not valid.any():
-                continue
-            runs, _ = words.runs(RUN)
-            # The lowest bits hold the place, so the smallest value also tells where it stands.
-            low = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
-            placed = (runs & ~low) | (np.arange(len(runs), dtype=np.uint64) & low)
-            here = np.arange(len(windows))
-            owner = here + (sliding(placed, NEIGHBOURS, np.minimum) - here.astype(np.uint64) & low).astype(np.int64)
-            windows, owner, here = windows[valid], owner[valid], here[valid]
-            first = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (here[1:] != here[:-1] + 1)]))
-            row = np.searchsorted(words.first, here[first], "right") - 1
-            packed = np.ascontiguousarray(windows.view(np.uint8).reshape(-1, 8)[:, :_BYTES])
-            ends = np.concatenate([first, [len(windows)]]).astype(np.int32) * _BYTES
-            blob = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(packed)])
-            columns = [runs[owner[first]].view(np.int64), doc[at + row], row_key[at + row], here[first] - words.first[row]]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), blob], names=["run", "doc_id", "row_key", "start", "windows"])
+        doc = np.asarray(batch.column("doc_id"))
+        for s in _stretches(batch.column("text")):
+            yield pa.RecordBatch.from_arrays([pa.array(s.run.view(np.int64)), pa.array(doc[s.row])], names=["run", "doc_id"])
+
+
+def _marks(found: DataFrame) -> np.ndarray:
+    """Bits that are set for every ``run`` of ``found``, by its lowest bits; their number is fixed."""
+    slot = F.col("run").bitwiseAND((1 << _MARK_BITS) - 1)
+    bit = F.expr("shiftleft(1L, cast(run & 63 as int))")
+    # No more rows than there are groups of 64 marks.
+    table = found.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks = np.zeros(1 << _MARK_BITS - 6, np.uint64)
+    marks[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+    return marks
+
+
+def _marked(marks: np.ndarray, run: np.ndarray) -> np.ndarray:
+    slot = run & np.uint64((1 << _MARK_BITS) - 1)
+    return (marks[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _windows(shared):
+    """The windows of marked runs: their block, the document, the first window's word, and the windows' hashes."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, row_key = (np.asarray(batch.column(c)) for c in ("doc_id", "row_key"))
+            for s in _stretches(batch.column("text")):
+                kept = _marked(shared.value, s.run)
+                if not kept.any():
+                    continue
+                length = np.diff(s.first)
+                place = s.window[np.repeat(kept, length)]
+                hashes = np.empty(len(place), _WINDOW_HASH)
+                hashes["words"], hashes["letters"] = s.words.runs(WINDOW)[0][place], s.words.spelled(WINDOW)[place]
+                ends = (np.concatenate([[0], np.cumsum(length[kept])]) * _WINDOW_HASH.itemsize).astype(np.int32)
+                blob = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(hashes.tobytes())])
+                row = s.row[kept]
+                columns = [s.run[kept].view(np.int64), doc[row], row_key[row], s.start[kept]]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), blob], names=["block", "doc_id", "row_key", "start", "windows"])
+
+    return windows
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches whose windows an earlier document holds; the rows come sorted by run and document.
+    """Stretches whose windows an earlier document holds; the rows come sorted by block and document.
 
-    Only the windows of the run that the last batch ended in are carried on to the next one.
+    Only the windows of the block that the last batch ended in are carried on to the next one.
     """
-    open_run, seen, seen_doc = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    open_block, seen, seen_doc = None, np.zeros(0, _WINDOW_HASH), np.zeros(0, np.int64)
     for batch in batches:
-        run, doc, row_key, start = (np.asarray(batch.column(k)) for k in range(4))
-        if not len(run):
+        block, doc, row_key, start = (np.asarray(batch.column(k)) for k in range(4))
+        if not len(block):
             continue
-        new = run[1:] != run[:-1]
-        alone = np.concatenate([[run[0] != open_run], new]) & np.concatenate([new, [False]])
-        rows = np.flatnonzero(~alone)
-        blobs = batch.column(4).take(pa.array(rows))
-        ends = np.frombuffer(blobs.buffers()[1], np.int32)[blobs.offset : blobs.offset + len(blobs) + 1] // _BYTES
-        raw = np.frombuffer(blobs.buffers()[2], np.uint8)[ends[0] * _BYTES : ends[-1] * _BYTES].reshape(-1, _BYTES)
-        value = np.zeros((len(raw), 8), np.uint8)
-        value[:, :_BYTES] = raw
-        owner = np.repeat(rows, np.diff(ends))
-        value = value.view(np.uint64).ravel() ^ mixed(run[owner].view(np.uint64))
-        if run[0] != open_run:
+        if block[0] != open_block:
             seen, seen_doc = seen[:0], seen_doc[:0]
-        known, first, back = np.unique(np.concatenate([seen, value]), return_index=True, return_inverse=True)
-        docs = np.concatenate([seen_doc, doc[owner]])
-        again = docs[first][back[len(seen) :]] < doc[owner]
-        open_run = run[-1]
-        kept = np.unique(back[len(seen) :][run[owner] == open_run]) if run[0] != open_run else np.arange(len(known))
-        seen, seen_doc = known[kept], docs[first][kept]
-
-        place = start[owner] + np.arange(len(owner)) - (ends[:-1] - ends[0])[np.searchsorted(rows, owner)]
+        blobs = batch.column(4)
+        ends = np.frombuffer(blobs.buffers()[1], np.int32)[blobs.offset : blobs.offset + len(blobs) + 1]
+        value = np.frombuffer(blobs.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(_WINDOW_HASH)
+        ends = (ends - ends[0]) // _WINDOW_HASH.itemsize
+        owner = np.repeat(np.arange(len(block)), np.diff(ends))
+
+        blocks = np.concatenate([np.full(len(seen), block[0]), block[owner]])
+        values, docs = np.concatenate([seen, value]), np.concatenate([seen_doc, doc[owner]])
+        order = np.lexsort((docs, values["letters"], values["words"]))
+        values, docs = values[order], docs[order]
+        new = np.concatenate([[True], (values["words"][1:] != values["words"][:-1]) | (values["letters"][1:] != values["letters"][:-1])])
+        earliest = np.empty(len(order), np.int64)
+        earliest[order] = docs[new][np.cumsum(new) - 1]
+        again = earliest[len(seen) :] < doc[owner]
+        open_block = block[-1]
+        kept = new & (blocks[order] == open_block)
+        seen, seen_doc = values[kept], docs[kept]
+
+        place = start[owner] + np.arange(len(owner)) - ends[owner]
         owner, place = owner[again], place[again]
         if len(owner):
             edge = np.concatenate([[True], (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)])
@@ -94,6 +150,13 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[owner], row_key[owner], begin, end)], names=["doc_id", "row_key", "begin", "end"])
 
 
+def _blocks(scanned: DataFrame) -> DataFrame:
+    """The windows that more than one document may hold, by block."""
+    runs = scanned.mapInArrow(_runs, "run long, doc_id long").groupBy("run").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    shared = scanned.sparkSession.sparkContext.broadcast(_marks(runs.where("least < most")))
+    return scanned.mapInArrow(_windows(shared), "block long, doc_id long, row_key long, start long, windows binary")
+
+
 def _cut(text: str, keep: list[str]):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,8 +201,7 @@ def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     own = [c for c in docs.columns if c not in {"n_words", "n_removed"}]
     key = F.xxhash64("doc_id", text)
     scanned = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), key.alias("row_key"), F.col(text).alias("text"))
-    windows = scanned.mapInArrow(_windows, "run long, doc_id long, row_key long, start long, windows binary")
-    blocks = windows.repartition("run").sortWithinPartitions("run", "doc_id")
+    blocks = _blocks(scanned).repartition("block").sortWithinPartitions("block", "doc_id")
     factors = blocks.mapInArrow(_parsed, "doc_id long, row_key long, begin long, end long").distinct()
     # A document's factors are no more than its words.
     factors = factors.groupBy(F.col("row_key").alias("_key")).agg(F.collect_list(F.struct("begin", "end")).alias("_factors"))

@@ -16,6 +16,8 @@ SLICE_BYTES = 1 << 20
 _BYTE_STEP = 0x9E3779B97F4A7C15
 _WORD_STEP = 0xD1342543DE82EF95
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+_PRIME, _LETTER_STEP = (1 << 31) - 1, 1_220_703_125
+_prime_powers: dict[int, np.ndarray] = {}
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -39,6 +41,15 @@ def _steps(step: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return up[:n], down[:n]
 
 
+def _prime_steps(step: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``step`` modulo a prime."""
+    known = _prime_powers.get(step, np.ones(1, np.uint64))
+    while len(known) < n:
+        known = np.concatenate([known, known * np.uint64(pow(step, len(known), _PRIME)) % np.uint64(_PRIME)])
+    _prime_powers[step] = known
+    return known[:n]
+
+
 def _running(values: np.ndarray, step: int) -> np.ndarray:
     """Prefix sums of ``values[i] * step**i``, from which the hash of any run follows."""
     total = np.zeros(len(values) + 1, np.uint64)
@@ -54,6 +65,7 @@ class Splitter:
         if lower:
             code[65:91] += np.uint64(32)
         self.in_word = ~np.isin(code, np.frombuffer(separators, np.uint8))
+        self.code = code
         self.value = mixed(code + np.uint64(1))
 
 
@@ -71,6 +83,7 @@ class Words:
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, splitter: Splitter) -> None:
         self.origin = offsets
+        self._data, self._splitter = data, splitter
         inside = np.zeros(len(data) + 1, bool)
         inside[:-1] = splitter.in_word[data]
         edge = np.zeros(len(data) + 1, bool)
@@ -103,6 +116,24 @@ class Words:
         last = np.repeat(self.first[1:], self.counts)[:n]
         return hashes, np.arange(length, length + n) <= last
 
+    def spelled(self, length: int) -> np.ndarray:
+        """A 31-bit hash of the letters of each run that :meth:`runs` gives, with one gap between words.
+
+        It uses neither the words' hashes nor their modulus, so runs that agree in one hash by
+        accident still differ in the other.
+        """
+        n, prime = max(0, len(self.starts) - length + 1), np.uint64(_PRIME)
+        step = self._splitter.in_word[self._data].astype(np.int64)
+        letter = np.where(step > 0, self._splitter.code[self._data] + np.uint64(1), np.uint64(0))
+        step[self.starts] += 1
+        place = np.cumsum(step)
+        total = np.zeros(len(place) + 1, np.uint64)
+        size = int(place[-1]) + 1 if len(place) else 1
+        np.cumsum(letter * _prime_steps(_LETTER_STEP, size)[place] % prime, out=total[1:])
+        found = (total[self.ends[length - 1 : length - 1 + n]] - total[self.starts[:n]]) % prime
+        back = _prime_steps(pow(_LETTER_STEP, -1, _PRIME), size)
+        return (found * back[place[self.starts[:n]]] % prime).astype(np.uint32)
+
 
 def texts(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its texts; null is an empty text."""
