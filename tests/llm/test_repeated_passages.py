@@ -61,3 +61,20 @@ def test_letters_tell_windows_apart_on_their_own():
     found = [w.spelled(3).tolist() for _, _, w in slices(pa.array(texts), AS_WRITTEN, size=1)]
     assert found[0][0] == found[0][3]
     assert len({found[0][0], *(f[0] for f in found[1:])}) == 4
+
+
+def test_a_very_common_run_is_spread_by_its_windows(spark, monkeypatch):
+    rng = random.Random(5)
+    tried = [" ".join(rng.choice("abcdefgh") for _ in range(14)) for _ in range(3000)]
+    # The run with the smallest hash owns all windows around it.
+    run = min(tried, key=lambda t: next(slices(pa.array([t]), AS_WRITTEN))[2].runs(14)[0][0])
+    around = lambda: " ".join(str(rng.randrange(10**6)) for _ in range(40))
+    rows = [(i, f"{around()} {run} {around()}") for i in range(200)]
+    rows += [(200 + i, f"{i} {rows[i][1]}") for i in range(0, 200, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scanned = docs.selectExpr("doc_id", "doc_id as row_key", "text")
+    largest = lambda most: max(r["count"] for r in passages._blocks(scanned, most).groupBy("block").count().collect())
+    assert largest(1000) >= 250 and largest(100) == 2
+    monkeypatch.setattr(passages._blocks, "__defaults__", (100,))
+    got = passages.without_repeats(docs).collect()
+    assert sorted((str(r.doc_id), r.n_words, r.n_removed, " ".join(r.text.split())) for r in got) == brute(rows)

@@ -9,7 +9,9 @@ and another begins, the windows that cross the boundary were looked up as well,
 
 Runs that only one document holds repeat nothing, so a first pass finds the others and only their
 windows travel. Two independent hashes, 95 bits in all, tell windows apart. Neighbouring windows
-mostly belong to the same run and travel together.
+mostly belong to the same run and travel together. Where a run is very common, each of its windows
+gets a block of its own, named by the window's hash, so no block holds more than a fixed number of
+different windows.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql.types import LongType
 from vitrine.llm import arrow
 from vitrine.llm.quality import word_array
 from vitrine.llm.words import AS_WRITTEN, Words, slices, sliding
+from vitrine.session import stored
 
 WINDOW = 50
 RUN = 14
@@ -34,6 +37,8 @@ _WINDOW_HASH = np.dtype([("words", "<u8"), ("letters", "<u4")])
 _PLACE_BITS = np.uint64(20)
 #: Marks for runs, shared by runs with the same lowest bits: a wrong mark costs some traffic, never a result.
 _MARK_BITS = 28
+#: A run with more stretches than this is split into its windows.
+MOST_TOGETHER = 5_000
 
 
 class Stretches(NamedTuple):
@@ -88,8 +93,8 @@ def _marked(marks: np.ndarray, run: np.ndarray) -> np.ndarray:
     return (marks[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _windows(shared):
-    """The windows of marked runs: their block, the document, the first window's word, and the windows' hashes."""
+def _windows(shared, common):
+    """The windows of shared runs: their block, the document, the first window's word, and the windows' hashes."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,12 +105,20 @@ def _windows(shared):
                     continue
                 length = np.diff(s.first)
                 place = s.window[np.repeat(kept, length)]
+                run, row, start, length = s.run[kept], s.row[kept], s.start[kept], length[kept]
                 hashes = np.empty(len(place), _WINDOW_HASH)
                 hashes["words"], hashes["letters"] = s.words.runs(WINDOW)[0][place], s.words.spelled(WINDOW)[place]
-                ends = (np.concatenate([[0], np.cumsum(length[kept])]) * _WINDOW_HASH.itemsize).astype(np.int32)
+                # Equal windows belong to equal runs, so either all of them stand alone or none.
+                alone = _marked(common.value, run)
+                rows = np.where(alone, length, 1)
+                first = np.repeat(np.cumsum(length) - length, rows)
+                past = np.arange(len(first)) - np.repeat(np.cumsum(rows) - rows, rows)
+                alone, run, row, start = (np.repeat(x, rows) for x in (alone, run, row, start))
+                first, start = first + past, start + past
+                block = np.where(alone, hashes["words"][first], run)
+                ends = (np.append(first, len(place)) * _WINDOW_HASH.itemsize).astype(np.int32)
                 blob = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(hashes.tobytes())])
-                row = s.row[kept]
-                columns = [s.run[kept].view(np.int64), doc[row], row_key[row], s.start[kept]]
+                columns = [block.view(np.int64), doc[row], row_key[row], start]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), blob], names=["block", "doc_id", "row_key", "start", "windows"])
 
     return windows
@@ -150,11 +163,13 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[owner], row_key[owner], begin, end)], names=["doc_id", "row_key", "begin", "end"])
 
 
-def _blocks(scanned: DataFrame) -> DataFrame:
-    """The windows that more than one document may hold, by block."""
-    runs = scanned.mapInArrow(_runs, "run long, doc_id long").groupBy("run").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    shared = scanned.sparkSession.sparkContext.broadcast(_marks(runs.where("least < most")))
-    return scanned.mapInArrow(_windows(shared), "block long, doc_id long, row_key long, start long, windows binary")
+def _blocks(scanned: DataFrame, most: int = MOST_TOGETHER) -> DataFrame:
+    """The windows that more than one document may hold, by block; runs with over ``most`` stretches are split."""
+    runs = scanned.mapInArrow(_runs, "run long, doc_id long").groupBy("run")
+    runs = runs.agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("least < last")
+    runs = stored(runs.select("run", "n"), "shared-runs")
+    shared, common = (scanned.sparkSession.sparkContext.broadcast(_marks(found)) for found in (runs, runs.where(F.col("n") > most)))
+    return scanned.mapInArrow(_windows(shared, common), "block long, doc_id long, row_key long, start long, windows binary")
 
 
 def _cut(text: str, keep: list[str]):
