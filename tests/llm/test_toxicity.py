@@ -1,6 +1,8 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from vitrine.llm import toxicity
@@ -49,3 +51,16 @@ def test_training_takes_each_labelled_text_once_per_row(spark):
     labels = spark.createDataFrame([(1, 1), (1, 1), (2, None), (3, 0), (4, 1), (None, 1)], "doc_id long, toxic int")
     got = sorted((r.doc_id, r.text or "", r.toxic) for r in toxicity.drawn(docs, labels).collect())
     assert got == [(1, "a", 1), (1, "b", 1), (3, "", 0)]
+
+
+def test_words_are_compared_by_all_their_beginnings():
+    landmarks = [b"idiot", b"moron", b"loser"]
+    likeness = toxicity.Likeness(landmarks)
+    # Made-up disguises and inflections, and words without a likeness.
+    words = [b"iiddiioott", b"moooron", b"looosser", b"lser", b"idiotically", b"table", b"ab", b"", b"moron" * 8]
+    for word, got in zip(words, likeness.found(words, np.ones((len(words), 3), bool)), strict=True):
+        alike = [[toxicity.alike(word[:n], b) for n in range(3, len(word) + 1)] or [0.0] for b in landmarks]
+        want = np.array([[max(x) for x in alike], [x[-1] for x in alike]])
+        assert got == pytest.approx(np.clip((want - toxicity.LEAST) / (toxicity.SAME - toxicity.LEAST), 0, 1))
+    found = toxicity.described(pa.array(["iiddiioott", "moooron", "looosser", "lser", "table"]), landmarks)
+    assert (found[:, :3].max(1) > 0).tolist() == [True, True, True, True, False]

@@ -2,15 +2,17 @@
 
 Two words are alike when they share subsequences of 3 letters, less so the wider these are spread,
 so an insult with letters put in or left out still resembles itself. Landmarks are the beginnings of
-words, and a word is compared by its beginning, so inflected insults count as well. A text is described by its
-best likeness to each of a few landmark words, which the labelled texts point out; the landmarks' own
-likenesses whiten that description (Nyström), and a linear support vector machine is trained on it.
+words, and a word is compared as a whole and by all its beginnings, so inflected insults count as well.
+A text is described by its best likeness to each of a few landmark words, which the labelled texts
+point out; the landmarks' own likenesses whiten that description (Nyström), and a linear support
+vector machine is trained on it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from vitrine.llm import arrow
-from vitrine.llm.words import LOWER_CASED, mixed, slices, texts
+from vitrine.llm.words import LOWER_CASED, slices, texts
 from vitrine.session import stored
 
 LETTERS = 3
@@ -28,6 +30,10 @@ DECAY = 0.9
 #: Words less alike than the first count as unrelated, from the second on as the same.
 LEAST, SAME = 0.55, 0.65
 LANDMARKS = 24
+#: What a text is described by for each landmark.
+ASPECTS = 1
+#: Words up to these lengths are compared together, longer ones one by one.
+TOGETHER = (6, 8, 10, 13, 18, 32)
 #: Training takes at most so many labelled texts, those with the smallest hash of their id.
 MOST_TRAINING = 5_000
 _BIT = np.zeros(256, np.uint32)
@@ -61,12 +67,6 @@ def alike(a: bytes, b: bytes) -> float:
     return both / (_own(a) * _own(b)) ** 0.5 if both else 0.0
 
 
-@lru_cache(500_000)
-def resembles(beginning: bytes, landmark: bytes) -> float:
-    """Likeness of a landmark to a word's beginning, which may have one letter more."""
-    return max(alike(beginning, landmark), alike(beginning[: len(landmark)], landmark))
-
-
 @lru_cache(200_000)
 def _own(word: bytes) -> float:
     return _kernel(word, word)
@@ -76,31 +76,143 @@ def _letters(word: bytes) -> bytes:
     return bytes(c for c in word.lower() if 97 <= c <= 122)
 
 
+def _by_beginning(a: np.ndarray, b: np.ndarray, both: bool = False) -> np.ndarray:
+    """The kernel of each row's word in ``b`` with every beginning of that in ``a``; zeros fill the rows up.
+
+    With ``both``, the words are the same and each beginning meets itself.
+    """
+    none, total = np.zeros(a.shape[1]), np.zeros(a.shape)
+    same = {(i, j): x for i in range(len(a)) for j in range(len(b)) if (x := (a[i] == b[j]) & (a[i] > 0)).any()}
+    ways = None
+    for k in range(LETTERS):
+        new = {}
+        for i in range(len(a)):
+            run = none
+            for j in range(len(b)):
+                run = run * DECAY
+                if (i, j) in same:
+                    found = same[i, j] * DECAY**2 * (1.0 if k == 0 else ways.get((i - 1, j - 1), none))
+                    run = run + found
+                    if k == LETTERS - 1:
+                        total[max(i, j) if both else i] += found
+                new[i, j] = DECAY * new.get((i - 1, j), none) + run
+        ways = new
+    return np.cumsum(total, 0)
+
+
+class Likeness:
+    """Compares words with all landmarks at once, by the subsequences of each."""
+
+    def __init__(self, landmarks: list[bytes]) -> None:
+        self.landmarks = landmarks
+        parts = np.zeros((len(landmarks), 26, 26, 26))
+        for k, landmark in enumerate(landmarks):
+            for places in combinations(range(len(landmark)), LETTERS):
+                parts[(k, *(landmark[p] - 97 for p in places))] += DECAY ** (places[-1] - places[0] + 1)
+        squares = parts**2
+        self.size = np.sqrt(squares.sum((1, 2, 3)))
+        self.by_last = np.ascontiguousarray(parts.transpose(3, 0, 1, 2)).reshape(26, len(landmarks), 676)
+        self.reach = []
+        for k, landmark in enumerate(landmarks):
+            letters = np.unique(np.frombuffer(landmark, np.uint8)) - 97
+            has = (np.arange(1 << len(letters))[:, None] >> np.arange(len(letters)) & 1).astype(float)
+            shared = np.einsum("sx,sy,sz,xyz->s", has, has, has, squares[k][np.ix_(letters, letters, letters)], optimize=True)
+            self.reach.append((letters.astype(np.uint32), np.sqrt(shared) > LEAST * self.size[k]))
+
+    def possible(self, bits: np.ndarray) -> np.ndarray:
+        """Which landmarks words with these letters can be alike to.
+
+        No likeness exceeds the share that the landmark's subsequences of these letters have in its size.
+        """
+        out = np.zeros((len(bits), len(self.reach)), bool)
+        for at, (letters, enough) in enumerate(self.reach):
+            subset = np.zeros(len(bits), np.uint32)
+            for k, letter in enumerate(letters):
+                subset |= (bits >> letter & np.uint32(1)) << np.uint32(k)
+            out[:, at] = enough[subset]
+        return out
+
+    def of(self, word: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The best likeness of the word's beginnings to each landmark, and that of the whole word."""
+        ones, twos, parts = np.zeros(26), np.zeros((26, 26)), {}
+        shared, own = np.zeros(len(self.landmarks)), 0.0
+        best, whole = np.zeros(len(self.landmarks)), np.zeros(len(self.landmarks))
+        for at, letter in enumerate(word):
+            c = letter - 97
+            if at >= LETTERS - 1:
+                # Subsequences that end in this letter.
+                new = DECAY * twos.ravel()
+                old = parts.get(c)
+                own += new @ new + (2 * (old @ new) if old is not None else 0.0)
+                parts[c] = new if old is None else old + new
+                shared += self.by_last[c] @ new
+                whole = shared / (self.size * own**0.5)
+                np.maximum(best, whole, out=best)
+            twos *= DECAY
+            twos[:, c] += DECAY * ones
+            ones *= DECAY
+            ones[c] += DECAY
+        return best, whole
+
+    def found(self, words: list[bytes], possible: np.ndarray) -> np.ndarray:
+        """Both likenesses of each word to each landmark, from 0 (unrelated) to 1."""
+        out = np.zeros((len(words), 2, len(self.landmarks)))
+        lengths = np.array([len(w) for w in words], np.int64)
+        for w in np.flatnonzero(lengths > TOGETHER[-1]):
+            out[w] = self.of(words[w])
+        for shorter, longest in zip((LETTERS - 1, *TOGETHER), TOGETHER, strict=False):
+            rows = np.flatnonzero((lengths > shorter) & (lengths <= longest))
+            if not len(rows):
+                continue
+            a = np.frombuffer(b"".join(words[w].ljust(longest, b"\0") for w in rows), np.uint8).reshape(-1, longest).T
+            own = np.sqrt(np.maximum(_by_beginning(a, a, both=True), 1e-300))
+            for k, landmark in enumerate(self.landmarks):
+                near = np.flatnonzero(possible[rows, k])
+                if len(near):
+                    b = np.repeat(np.frombuffer(landmark, np.uint8)[:, None], len(near), 1)
+                    value = _by_beginning(a[:, near], b) / (own[:, near] * self.size[k])
+                    out[rows[near], 0, k], out[rows[near], 1, k] = value.max(0), value[-1]
+        return np.clip((out - LEAST) / (SAME - LEAST), 0, 1)
+
+
+@lru_cache(4)
+def _likeness(landmarks: tuple[bytes, ...]) -> Likeness:
+    return Likeness(list(landmarks))
+
+
 def described(column: pa.Array, landmarks: list[bytes]) -> np.ndarray:
     """For each text, its words' best likeness to each landmark, from 0 (unrelated) to 1."""
     data, offsets = texts(column)
-    out = np.zeros((len(offsets) - 1, len(landmarks)))
-    masks = np.array([np.bitwise_or.reduce(_BIT[np.frombuffer(w, np.uint8)]) for w in landmarks], np.uint32)
+    out = np.zeros((len(offsets) - 1, ASPECTS, len(landmarks)))
+    likeness = _likeness(tuple(landmarks))
+
+    def add(rows: np.ndarray, value: np.ndarray) -> None:
+        np.maximum.at(out, rows, value[:, :ASPECTS])
+
     for at, _, words in slices(column, LOWER_CASED):
-        if not len(words.starts):
+        if not len(words.starts) or not landmarks:
             continue
         base = offsets[at]
+        owner = words.owner()
+        read = lambda a, b, base=base, words=words: _letters(bytes(data[base + words.starts[a] : base + words.ends[b - 1]]))
         bits = np.bitwise_or.reduceat(_BIT[data[base : base + words.origin[-1]]], words.starts)
+        _, first, same = np.unique(words.hashes, return_index=True, return_inverse=True)
+        possible = likeness.possible(bits[first])
+        near = np.flatnonzero(possible.any(1))
+        value = likeness.found([read(k, k + 1) for k in first[near]], possible[near])
+        related = value.any((1, 2))
+        place = np.full(len(first), -1)
+        place[near[related]] = np.flatnonzero(related)
+        hit = np.flatnonzero(place[same] >= 0)
+        add(at + owner[hit], value[place[same[hit]]])
         # Letters set apart by blanks are read as one word as well.
         one = words.ends - words.starts == 1
         edge = np.flatnonzero(np.diff(np.concatenate([[False], one, [False]]).astype(np.int8)))
-        owner = words.owner()
         apart = [(a, b) for a, b in zip(edge[::2], edge[1::2], strict=True) if b - a > LETTERS]
-        for k, (mask, landmark) in enumerate(zip(masks, landmarks, strict=True)):
-            # A word without these of the landmark's letters shares too little with it.
-            near = np.flatnonzero(np.bitwise_count(mask & ~bits) <= (int(mask).bit_count() > LETTERS + 2))
-            near = near[np.unique(words.hashes[near] ^ mixed(owner[near].astype(np.uint64)), return_index=True)[1]]
-            for a, b in [*((i, i + 1) for i in near), *apart]:
-                word = _letters(bytes(data[base + words.starts[a] : base + words.ends[b - 1]]))
-                value = (resembles(word[: len(landmark) + 1], landmark) - LEAST) / (SAME - LEAST)
-                row = at + owner[a]
-                out[row, k] = max(out[row, k], min(1.0, value))
-    return out
+        if apart:
+            possible = likeness.possible(np.array([np.bitwise_or.reduce(bits[a:b]) for a, b in apart], np.uint32))
+            add(at + owner[[a for a, _ in apart]], likeness.found([read(a, b) for a, b in apart], possible))
+    return out.reshape(len(out), -1)
 
 
 class Model(NamedTuple):
@@ -120,14 +232,14 @@ def fitted(landmarks: list[bytes], features: np.ndarray, toxic: np.ndarray) -> M
     """Train the machine on texts described by their likeness to the landmarks; both classes weigh the same."""
     rate = (toxic.sum() + 1) / (len(toxic) + 2)
     if not landmarks or toxic.all() or not toxic.any():
-        return Model(landmarks, np.zeros(len(landmarks)), 0.0, 0.0, float(np.log(rate / (1 - rate))))
+        return Model(landmarks, np.zeros(features.shape[1]), 0.0, 0.0, float(np.log(rate / (1 - rate))))
     own = np.array([[alike(a, b) for b in landmarks] for a in landmarks])
     values, vectors = np.linalg.eigh(own)
-    white = vectors / np.sqrt(np.maximum(values, 1e-2)) @ vectors.T
+    white = np.kron(np.eye(ASPECTS), vectors / np.sqrt(np.maximum(values, 1e-2)) @ vectors.T)
     x = np.column_stack([features @ white, np.ones(len(features))])
     y = np.where(toxic, 1.0, -1.0)
     cost = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
-    penalty = np.diag([1e-6] * len(landmarks) + [1e-9])
+    penalty = np.diag([1e-6] * features.shape[1] + [1e-9])
     w = np.zeros(x.shape[1])
     for _ in range(30):
         # Newton steps on the squared hinge loss.
@@ -183,7 +295,7 @@ def trained(labelled: DataFrame) -> Model:
     landmarks = _pointed_out(training)
     schema = arrow.extended(training.schema, ["toxic"], {"features": ArrayType(DoubleType())})
     found = training.mapInArrow(_describe(landmarks), schema).collect()
-    features = np.array([r.features for r in found], float).reshape(len(found), len(landmarks))
+    features = np.array([r.features for r in found], float).reshape(len(found), ASPECTS * len(landmarks))
     return fitted(landmarks, features, np.array([r.toxic == 1 for r in found], bool))
 
 
