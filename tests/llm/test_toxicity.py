@@ -64,3 +64,8 @@ def test_words_are_compared_by_all_their_beginnings():
         assert got == pytest.approx(np.clip((want - toxicity.LEAST) / (toxicity.SAME - toxicity.LEAST), 0, 1))
     found = toxicity.described(pa.array(["iiddiioott", "moooron", "looosser", "lser", "table"]), landmarks)
     assert (found[:, :3].max(1) > 0).tolist() == [True, True, True, True, False]
+
+
+def test_a_text_with_many_alike_words_differs_from_one_with_a_single_one():
+    once, often = toxicity.described(pa.array(["a moron here", "moron morons moron"]), [b"moron"])
+    assert once[:2].tolist() == often[:2].tolist() and often[2] > once[2]

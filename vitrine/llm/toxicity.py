@@ -3,9 +3,10 @@
 Two words are alike when they share subsequences of 3 letters, less so the wider these are spread,
 so an insult with letters put in or left out still resembles itself. Landmarks are the beginnings of
 words, and a word is compared as a whole and by all its beginnings, so inflected insults count as well.
-A text is described by its best likeness to each of a few landmark words, which the labelled texts
-point out; the landmarks' own likenesses whiten that description (Nyström), and a linear support
-vector machine is trained on it.
+A text is described by its words' likeness to each of a few landmark words, which the labelled texts
+point out: the best of a beginning, the best of a whole word, and how many words are alike. The
+landmarks' own likenesses whiten that description (Nyström), and a linear support vector machine is
+trained on it.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ DECAY = 0.9
 LEAST, SAME = 0.55, 0.65
 LANDMARKS = 24
 #: What a text is described by for each landmark.
-ASPECTS = 1
+ASPECTS = 3
 #: Words up to these lengths are compared together, longer ones one by one.
 TOGETHER = (6, 8, 10, 13, 18, 32)
 #: Training takes at most so many labelled texts, those with the smallest hash of their id.
@@ -181,13 +182,15 @@ def _likeness(landmarks: tuple[bytes, ...]) -> Likeness:
 
 
 def described(column: pa.Array, landmarks: list[bytes]) -> np.ndarray:
-    """For each text, its words' best likeness to each landmark, from 0 (unrelated) to 1."""
+    """For each text and landmark: its words' best likeness by a beginning and as a whole, from 0
+    (unrelated) to 1, and the logarithm of how many words are alike."""
     data, offsets = texts(column)
     out = np.zeros((len(offsets) - 1, ASPECTS, len(landmarks)))
     likeness = _likeness(tuple(landmarks))
 
     def add(rows: np.ndarray, value: np.ndarray) -> None:
-        np.maximum.at(out, rows, value[:, :ASPECTS])
+        np.maximum.at(out[:, :2], rows, value)
+        np.add.at(out[:, 2], rows, value[:, 0])
 
     for at, _, words in slices(column, LOWER_CASED):
         if not len(words.starts) or not landmarks:
@@ -212,6 +215,7 @@ def described(column: pa.Array, landmarks: list[bytes]) -> np.ndarray:
         if apart:
             possible = likeness.possible(np.array([np.bitwise_or.reduce(bits[a:b]) for a, b in apart], np.uint32))
             add(at + owner[[a for a, _ in apart]], likeness.found([read(a, b) for a, b in apart], possible))
+    out[:, 2] = np.log1p(out[:, 2])
     return out.reshape(len(out), -1)
 
 
