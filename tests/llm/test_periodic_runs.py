@@ -4,8 +4,9 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from vitrine.llm.periodic_runs import collapsed, runs_of, strongest, with_collapsed, with_runs
+from vitrine.llm.periodic_runs import collapsed, runs_of, strongest, with_runs
 from vitrine.llm.words import AS_WRITTEN, slices
 
 
@@ -44,12 +45,12 @@ def test_documents_with_odd_rows(spark):
     # Made-up texts; `runs` clashes with an added column.
     rows = [(1, "a b " * 4, "x"), (1, "a b " * 4, "x"), (2, None, "y"), (None, " \n", "z"), (3, "é é é é é é fin", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, runs string")
-    found = sorted(((r.doc_id or 0, r.n_words, [tuple(x) for x in r.runs], r.collapsed) for r in with_collapsed(with_runs(docs)).collect()), key=str)
+    found = sorted(((r.doc_id or 0, r.n_words, [tuple(x) for x in r.runs], r.collapsed) for r in with_runs(docs).collect()), key=str)
     assert found == [(0, 0, [], ""), (1, 8, [(0, 8, 2)], "a b"), (1, 8, [(0, 8, 2)], "a b"), (2, 0, [], ""), (3, 7, [(0, 6, 1)], "é fin")]
-    assert with_collapsed(with_runs(docs.limit(0))).count() == 0
+    assert with_runs(docs.limit(0)).count() == 0
 
 
-def test_strongest_run_and_overlapping_cuts():
-    one, two = {"start": 5, "length": 9, "period": 2}, {"start": 0, "length": 18, "period": 4}
-    assert strongest([one, two]) == two and strongest([]) is None
+def test_strongest_run_and_overlapping_cuts(spark):
+    rows = spark.createDataFrame([([(0, 18, 4), (5, 9, 2), (7, 8, 2)],), ([],)], "runs array<struct<start long, length long, period long>>")
+    assert [r[0] and tuple(r[0]) for r in rows.select(strongest(F.col("runs"))).collect()] == [(0, 18, 4), None]
     assert collapsed("a a b a a b a", [{"start": 0, "length": 7, "period": 3}]) == "a a b"

@@ -16,12 +16,12 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from fractions import Fraction
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from vitrine.llm import arrow
@@ -136,66 +136,49 @@ def runs_of(words: Words, least: int = LEAST_WORDS, times: int = LEAST_TIMES) ->
     return found
 
 
+def collapsed(text: str | None, runs: list[dict]) -> str:
+    """The text with each run cut to its first period, words joined by one space."""
+    words = (text or "").encode().split()
+    keep = bytearray(b"\1") * len(words)
+    for r in runs:
+        repeats = r["length"] - r["period"]
+        keep[r["start"] + r["period"] : r["start"] + r["length"]] = bytes(repeats)
+    return b" ".join(compress(words, keep) if runs else words).decode()
+
+
 def _finder(text: str, keep: list[str], least: int, times: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(text))
             for at, to, words in slices(column, AS_WRITTEN):
-                per_text: list[list[dict]] = [[] for _ in range(to - at)]
+                found: list[list[dict]] = [[] for _ in range(to - at)]
                 for (start, end), period in sorted(runs_of(words, least, times).items(), key=lambda r: (r[0][0], r[1])):
                     k = int(np.searchsorted(words.first, start, "right")) - 1
-                    per_text[k].append({"start": start - int(words.first[k]), "length": end - start, "period": period})
+                    found[k].append({"start": start - int(words.first[k]), "length": end - start, "period": period})
                 part = batch.slice(at, to - at)
-                added = {"n_words": words.counts.astype(np.int64), "runs": pa.array(per_text, _RUN_ARROW)}
+                short = [collapsed(t.as_py(), r) for t, r in zip(column.slice(at, to - at), found, strict=True)]
+                added = {"n_words": words.counts.astype(np.int64), "runs": pa.array(found, _RUN_ARROW), "collapsed": pa.array(short, pa.string())}
                 yield arrow.with_columns(part, keep, added)
 
     return run
 
 
 def with_runs(docs: DataFrame, text: str = "text", least: int = LEAST_WORDS, times: int = LEAST_TIMES) -> DataFrame:
-    """Add ``n_words`` and ``runs`` to every document.
+    """Add ``n_words``, ``runs`` and ``collapsed`` to every document.
 
     ``runs`` lists ``(start, length, period)`` in words, by start and then period, for each run of
-    at least ``least`` words and ``times`` periods. Words are what blanks separate, numbered from 0.
-    Null and empty texts have 0 words and no runs, an empty table gives an empty one, repeated rows
-    stay separate, and columns of ``docs`` named like the added ones are replaced. Texts are worked on
-    where they lie, without a shuffle, one at a time where they are long.
+    at least ``least`` words and ``times`` periods. ``collapsed`` is the text with every run cut to its
+    first period, its words joined by one space. Words are what blanks separate, numbered from 0.
+    Null and empty texts have 0 words, no runs and an empty ``collapsed``, an empty table gives an
+    empty one, repeated rows stay separate, and columns of ``docs`` named like the added ones are
+    replaced. Texts are worked on where they lie, without a shuffle, one at a time where they are long.
     """
-    keep = [c for c in docs.columns if c not in {"n_words", "runs"}]
-    schema = arrow.extended(docs.schema, keep, {"n_words": LongType(), "runs": ArrayType(RUN, False)})
-    return docs.mapInArrow(_finder(text, keep, least, times), schema)
-
-
-def strongest(runs: list[dict]) -> dict | None:
-    """The run with most repeats of its period; the earliest, then the one of smallest period, if several."""
-    return min(runs, key=lambda r: (-Fraction(r["length"], r["period"]), r["start"], r["period"]), default=None)
-
-
-def collapsed(text: str | None, runs: list[dict]) -> str:
-    """The text with each run cut to its first period, words joined by one space."""
-    words = (text or "").encode().split()
-    keep = bytearray(b"\1") * len(words)
-    for r in runs:
-        repeats = r["length"] - r["period"]
-        keep[r["start"] + r["period"] : r["start"] + r["length"]] = bytes(repeats)
-    return b" ".join(compress(words, keep) if runs else words).decode()
+    added = {"n_words": LongType(), "runs": ArrayType(RUN, False), "collapsed": StringType()}
+    keep = [c for c in docs.columns if c not in added]
+    return docs.mapInArrow(_finder(text, keep, least, times), arrow.extended(docs.schema, keep, added))
 
 
-def _collapser(text: str, names: list[str]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = batch.column(batch.schema.get_field_index("runs"))
-            texts = batch.column(batch.schema.get_field_index(text))
-            short = pa.array([collapsed(t.as_py(), r.as_py()) for t, r in zip(texts, found, strict=True)], pa.string())
-            yield arrow.with_columns(batch, [c for c in names if c != "collapsed"], {"collapsed": short})
-
-    return run
-
-
-def with_collapsed(found: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``collapsed``, the text with every run cut to its first period, to what :func:`with_runs` gives.
-
-    A null text gives an empty one.
-    """
-    keep = [c for c in found.columns if c != "collapsed"]
-    return found.mapInArrow(_collapser(text, keep), arrow.extended(found.schema, keep, {"collapsed": StringType()}))
+def strongest(runs: Column) -> Column:
+    """Of ``runs`` as :func:`with_runs` lists them, the one with most repeats of its period, the first if several; null if none."""
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    return F.reduce(runs, F.lit(None).cast(RUN), lambda best, r: F.when(best.isNull() | more(r, best), r).otherwise(best))
