@@ -37,3 +37,21 @@ def test_each_document_keeps_its_expected_share(spark):
     for k in range(1, 5):
         mine = [r for r in got if r["size"] == k]
         assert sum(r.copies for r in mine) / len(mine) == pytest.approx(1, abs=0.08)
+
+
+def test_documents_that_settle_each_other_stay(spark):
+    rows = [(4 * k + i, f"{k}-{s}" if k else s, size) for k in range(20) for i, (s, size) in enumerate([("a", 33), ("a", 44), ("b", 60), ("c", 61)])]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    assert mix(docs.where("doc_id < 4"), "size").count() == 4
+    assert mix(docs, "size").count() == len(rows)
+
+
+def test_every_pair_of_sizes_whose_shares_tie(spark):
+    # Each source aims at the size of its first document, so one of the two is taken and the other left.
+    pairs = [(a, b) for a in range(1, 61) for b in range(1, 61)]
+    rest = sum(b for _, b in pairs)
+    rows = [(2 * k + i, f"s{k:04}", size) for k, pair in enumerate(pairs) for i, size in enumerate(pair)] + [(-1, "t", rest)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    got = mix(docs, "size", weights=(*(a for a, _ in pairs), 2 * rest), groups=1).collect()
+    assert sorted(r.doc_id for r in got) == sorted(r[0] for r in rows)
+    assert all(r.copies in (0, 1) or r.doc_id == -1 for r in got)

@@ -53,6 +53,11 @@ def targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS,
     return share
 
 
+def whole(share: float) -> float:
+    """A share that rounding left just beside 0 or 1 is exactly that, so both documents of a pair can be settled at once."""
+    return float(round(share)) if abs(share - round(share)) < 1e-9 else share
+
+
 def _settle(level: int, last: bool, names: list[str]):
     """Settle the shares of each group's documents in turn; at most one of a group stays open."""
 
@@ -89,9 +94,9 @@ def _settle(level: int, last: bool, names: list[str]):
                 b, q = size[i], share[i]
                 gain, loss = min(a * (1 - p), b * q), min(a * p, b * (1 - q))
                 if draws[i] * (gain + loss) < loss:
-                    p, q = (1.0, q - gain / b) if a * (1 - p) <= b * q else (p + gain / a, 0.0)
+                    p, q = (1.0, whole(q - gain / b)) if a * (1 - p) <= b * q else (whole(p + gain / a), 0.0)
                 else:
-                    p, q = (0.0, q + loss / b) if a * p <= b * (1 - q) else (p - loss / a, 1.0)
+                    p, q = (0.0, whole(q + loss / b)) if a * p <= b * (1 - q) else (whole(p - loss / a), 1.0)
                 if 0 < p < 1:
                     share[i], held = q, (row, here, a, p, draw)
                 else:
