@@ -40,7 +40,7 @@ def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents the mix takes, with the number of copies of each and what its source aims at."""
-    return mix(docs.withColumn("size", sized(F.col("text"))), "size").where("taken > 0")
+    return mix(docs.withColumn("_words", sized(F.col("text"))), "_words").where("taken > 0").drop("_words")
 
 
 STAGES = [
