@@ -5,13 +5,13 @@ Each function is lazy: it declares a plan over the given frames and leaves execu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.columns import ANONYMOUS_ID, LISTING_ID, USER_ID
+from vitrine.columns import ANONYMOUS_ID, LISTING_ID, LOCATION_COLUMNS, USER_ID
 from vitrine.functions import iso_timestamp
 from vitrine.operators.dedup import latest_per_key
-from vitrine.operators.filters import keep_active, require_columns
+from vitrine.operators.filters import keep_active
 from vitrine.operators.identity import unify_users, visitor_profiles, visitor_user_pairs
 from vitrine.operators.keys import dense_keys
 from vitrine.operators.typing import add_event_ts, clean_event_ids
@@ -35,12 +35,12 @@ def listing_key_map(versions: DataFrame) -> DataFrame:
 def latest_active(versions: DataFrame, typed: bool = True) -> DataFrame:
     """Each listing's newest active version by parsed ``updated_at`` (NULLs last).
 
-    Versions that tie on the parsed time are ordered by their raw columns in table order (NULLs
-    first), so the same rows always win. ``updated_at`` is returned as a timestamp when ``typed``,
-    and raw otherwise; every other column stays raw.
+    Of versions that tie on the parsed time, one with a place wins, then the first by the raw columns
+    in table order (NULLs first), so the same rows always win. ``updated_at`` is returned as a
+    timestamp when ``typed``, and raw otherwise; every other column stays raw.
     """
     active = keep_active(versions)
-    tiebreak = [F.col(c).asc_nulls_first() for c in active.columns]
+    tiebreak = [has_place().desc(), *[F.col(c).asc_nulls_first() for c in active.columns]]
     ranked = active.withColumn("_ts", iso_timestamp("updated_at"))
     latest = latest_per_key(ranked, LISTING_ID, "_ts", tiebreak)
     if typed:
@@ -48,9 +48,18 @@ def latest_active(versions: DataFrame, typed: bool = True) -> DataFrame:
     return latest.drop("_ts")
 
 
+def has_place() -> Column:
+    """Whether a version has a raw state, city and neighborhood."""
+    return F.concat(*LOCATION_COLUMNS).isNotNull()
+
+
 def located_listing_ids(versions: DataFrame) -> DataFrame:
-    """Ids of listings whose newest active version has non-NULL raw state, city and neighborhood."""
-    return require_columns(latest_active(versions)).select(LISTING_ID)
+    """Ids of the listings whose row in :func:`latest_active` has a place.
+
+    One aggregate over the time and the place columns tells, so no other column is read.
+    """
+    newest = F.max(F.struct(iso_timestamp("updated_at").alias("at"), has_place().alias("located")))
+    return keep_active(versions).groupBy(LISTING_ID).agg(newest.alias("newest")).where("newest.located").select(LISTING_ID)
 
 
 def identity_events(interactions: DataFrame, versions: DataFrame) -> DataFrame:
@@ -75,6 +84,8 @@ def located_unified_events(interactions: DataFrame, versions: DataFrame) -> Data
     return unified_events(interactions, versions).join(located_listing_ids(versions), LISTING_ID, "left_semi")
 
 
-def with_dt_date(df: DataFrame, column: str = "dt") -> DataFrame:
-    """Cast a day column to date (partition discovery may read it as text or date)."""
-    return df.withColumn(column, F.col(column).cast("date"))
+def listing_states(versions: DataFrame) -> DataFrame:
+    """Every listing with an active version: its id, its number ``listing_id``, and whether it is ``located``."""
+    numbers = listing_key_map(versions).withColumnRenamed("listing_id_numeric", "listing_id")
+    located = located_listing_ids(versions).withColumn("located", F.lit(True))
+    return numbers.join(located, LISTING_ID, "left").withColumn("located", F.coalesce("located", F.lit(False)))

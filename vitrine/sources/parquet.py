@@ -7,6 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.sources import fs
+
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet dataset whose files may have different columns, merging their schemas.
@@ -48,6 +50,25 @@ def write_by_day(
     writer.parquet(path)
 
 
+def overwrite_days(df: DataFrame, path: str, days: list[_dt.date | None], column: str = "dt", like: DataFrame | None = None) -> None:
+    """Replace the given days of a dataset partitioned by ``column``; the files of all others stay.
+
+    ``df`` has rows of these days only. A day without rows becomes an empty one if it held any. To tell
+    which days have rows, ``like`` can name a table that has them on the same days and is cheaper to read.
+    """
+    spark = df.sparkSession
+    if not days:
+        return
+    writer = df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+    # Spark replaces only days that have rows.
+    written = {r[0] for r in (df if like is None else like).select(column).distinct().collect()}
+    for day in [d for d in days if d not in written]:
+        folder = f"{path}/{column}={'__HIVE_DEFAULT_PARTITION__' if day is None else day}"
+        if fs.exists(spark, folder):
+            df.drop(column).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def write_table(df: DataFrame, path: str, compression: str = "snappy") -> None:
     """Overwrite ``path`` with ``df`` as Parquet."""
     df.write.mode("overwrite").option("compression", compression).parquet(path)
