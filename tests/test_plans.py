@@ -4,6 +4,7 @@ import re
 
 from tests import support as S
 from vitrine.plans import events, identity, listings, pipeline, similarity
+from vitrine.plans.common import located_listing_ids, read_table
 
 
 def plan_text(df) -> str:
@@ -55,3 +56,9 @@ def test_reports_on_stored_outputs_prune_days(spark):
     out = pipeline.run_on_tables(spark, S.data_dir("sf0.001"), "report-test")
     plan = plan_text(pipeline.daily_volume(spark, out, "2024-02-01", "2024-03-01"))
     assert re.search(r"PartitionFilters: \[[^\]]*dt#\d+ >= 2024-02-01", plan)
+
+
+def test_located_ids_read_only_the_columns_they_need(spark):
+    plan = plan_text(located_listing_ids(read_table(spark, S.data_dir("sf0.001"), "listing_versions")))
+    read = set(re.findall(r"(\w+)#", re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)))
+    assert read == {"anonymized_listing_id", "status", "updated_at", "state", "city", "neighborhood"}

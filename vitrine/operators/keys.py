@@ -1,4 +1,4 @@
-"""Dense integer keys for string ids, and joins that attach them.
+"""Dense integer keys for string ids.
 
 ``dense_keys`` numbers the distinct values of a column 1..N without a global sort or a
 single-partition window. Values are spread over a fixed number of hash buckets; each bucket is
@@ -45,11 +45,6 @@ def dense_keys(
     )
 
 
-def attach_keys(df: DataFrame, key_map: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join a two-column key map on ``on``; the inner join drops unknown and NULL ids."""
-    return df.join(key_map, on, how)
-
-
 def extend_key_map(
     previous: DataFrame,
     current: DataFrame,

@@ -96,3 +96,34 @@ def hit_rate(model: DataFrame, test: DataFrame) -> DataFrame:
         F.count("_hit").alias("hits"),
         F.try_divide(F.count("_hit").cast("double"), F.count(F.lit(1))).alias("hit_rate"),
     )
+
+
+def evaluated(steps: DataFrame, k: int = 10) -> DataFrame:
+    """Hit rates of two next-listing recommenders on each session's last step, trained on all others.
+
+    ``steps`` is as :func:`session_transitions` gives it. After listing ``a``, ``transition`` orders listings
+    ``b`` by ``N * n(a,b) + d(a) * n(b)`` and ``popularity`` by ``n(b)``, where ``n`` counts the ``N``
+    training steps and ``d(a)`` the distinct listings after ``a``, at least 1. Ties go to the smaller id.
+    """
+    test, train = steps.where("from_end = 1"), steps.where("from_end > 1")
+    pairs = train.groupBy("listing_id", "next_listing_id").agg(F.count(F.lit(1)).alias("_both"))
+    into = pairs.groupBy("next_listing_id").agg(F.sum("_both").alias("_into"))
+    after = pairs.groupBy("listing_id").agg(F.count(F.lit(1)).alias("_after"))
+    total = pairs.agg(F.sum("_both")).scalar()
+    # A listing that never followed `a` is behind every more popular one, so k + 1 of them are enough.
+    popular = into.orderBy(F.desc("_into"), "next_listing_id").limit(k + 1)
+    asked = test.select("listing_id").distinct()
+    offered = asked.crossJoin(F.broadcast(popular)).where("listing_id != next_listing_id")
+    seen = pairs.join(asked, "listing_id", "left_semi").join(into, "next_listing_id")
+    both = offered.withColumn("_both", F.lit(0).cast("long")).unionByName(seen.select("listing_id", "next_listing_id", "_into", "_both"))
+    both = both.groupBy("listing_id", "next_listing_id").agg(F.max("_into").alias("_into"), F.max("_both").alias("_both")).join(after, "listing_id", "left")
+    values = {
+        "transition": (both, total * F.col("_both") + F.coalesce("_after", F.lit(1)) * F.col("_into")),
+        "popularity": (offered, F.col("_into")),
+    }
+    rows = []
+    for name, (candidates, value) in values.items():
+        best = Window.partitionBy("listing_id").orderBy(value.desc(), "next_listing_id")
+        model = candidates.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k)
+        rows.append(hit_rate(model, test).select(F.lit(name).alias("recommender"), F.col("held_out").alias("steps"), "hits", "hit_rate"))
+    return rows[0].unionByName(rows[1])

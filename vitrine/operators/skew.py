@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 HOT_SHARE = 1000
 SPREAD = 1024
+SALTS = 32
 
 
 def hot_keys(weights: DataFrame, key: str, weight: str, share: int = HOT_SHARE) -> DataFrame:
@@ -59,14 +60,15 @@ def skew_safe_join(
     key_type = dict(dim.dtypes)[dim_key]
     hot_keys_only = hot.select(F.col(hot.columns[0]).cast(key_type).alias(dim_key))
     hot_dim = dim.join(F.broadcast(hot_keys_only), dim[dim_key].eqNullSafe(hot_keys_only[dim_key]), "left_semi")
-    hot_side = hot_dim.select(
-        F.col(dim_key).alias("_h_key"), F.lit(True).alias("_h_hit"), *[F.col(a).alias(f"_h_{a}") for a in attrs]
-    )
+    hot_dim = hot_dim.select(F.col(dim_key).alias("_d_key"), F.lit(True).alias("_h_hit"), *[F.col(a).alias(f"_h_{a}") for a in attrs])
+    # A hot key that ``dim`` lacks is hot all the same: its rows must not meet in one task to find nothing.
+    named = hot_keys_only.select(F.col(dim_key).alias("_h_key"), F.lit(True).alias("_h_hot"))
+    hot_side = named.join(hot_dim, F.col("_h_key").eqNullSafe(F.col("_d_key")), "left").drop("_d_key")
     # `hot_side` has at most as many rows as `hot`.
     probe = big[big_key].eqNullSafe(hot_side["_h_key"]) if null_safe else big[big_key] == hot_side["_h_key"]
     tagged = big.join(F.broadcast(hot_side), probe, "left")
 
-    is_hot = F.col("_h_hit").isNotNull()
+    is_hot = F.col("_h_hot").isNotNull()
     raw_key = F.col(big_key).cast("string")
     hashable = [F.col(c) for c, t in big.dtypes if "map<" not in t and (spread_by is None or c in spread_by)]
     spread_key = F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(*hashable), F.lit(spread)).cast("string"))
@@ -93,3 +95,15 @@ def skew_safe_join(
         joined = joined.where(F.col("_h_hit").isNotNull() | F.col("_c_hit").isNotNull())
     merged = [F.when(is_hot, F.col(f"_h_{a}")).otherwise(F.col(f"_c_{a}")).alias(a) for a in attrs]
     return joined.select(*[F.col(c) for c in big.columns], *merged)
+
+
+def salted_join(big: DataFrame, dim: DataFrame, key: str, spread_by: Sequence[str], salts: int = SALTS) -> DataFrame:
+    """Inner join of ``dim`` (one narrow row per key) to ``big`` on ``key``, each key dealt to ``salts`` tasks.
+
+    Unlike :func:`skew_safe_join` it needs no count of the keys first, so ``big`` can be a raw export that
+    is costly to read; ``dim`` is repeated ``salts`` times instead. ``spread_by`` names columns of ``big``
+    that tell a key's rows apart.
+    """
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    repeated = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    return salted.join(repeated, [key, "_salt"]).drop("_salt")

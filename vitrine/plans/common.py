@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.columns import ANONYMOUS_ID, LISTING_ID, LOCATION_COLUMNS, USER_ID
+from vitrine.columns import ANONYMOUS_ID, COLLECTOR_TS, LISTING_ID, LOCATION_COLUMNS, USER_ID
 from vitrine.functions import iso_timestamp
 from vitrine.operators.dedup import latest_per_key
 from vitrine.operators.filters import keep_active
 from vitrine.operators.identity import unify_users, visitor_profiles, visitor_user_pairs
 from vitrine.operators.keys import dense_keys
+from vitrine.operators.skew import salted_join
 from vitrine.operators.typing import add_event_ts, clean_event_ids
 
 
@@ -64,7 +65,7 @@ def located_listing_ids(versions: DataFrame) -> DataFrame:
 
 def identity_events(interactions: DataFrame, versions: DataFrame) -> DataFrame:
     """Events of listings with an active version (exact raw id match), ids trimmed, ``event_ts`` added."""
-    known = interactions.join(active_listing_ids(versions), LISTING_ID, "left_semi")
+    known = salted_join(interactions, active_listing_ids(versions), LISTING_ID, [ANONYMOUS_ID, COLLECTOR_TS]).select(*interactions.columns)
     return add_event_ts(clean_event_ids(known))
 
 
@@ -81,7 +82,8 @@ def unified_events(interactions: DataFrame, versions: DataFrame, strategy: str =
 
 def located_unified_events(interactions: DataFrame, versions: DataFrame) -> DataFrame:
     """Unified events whose (trimmed) listing id is a located listing."""
-    return unified_events(interactions, versions).join(located_listing_ids(versions), LISTING_ID, "left_semi")
+    unified = unified_events(interactions, versions)
+    return salted_join(unified, located_listing_ids(versions), LISTING_ID, [USER_ID, "event_ts"]).select(*unified.columns)
 
 
 def listing_states(versions: DataFrame) -> DataFrame:

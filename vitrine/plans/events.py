@@ -9,6 +9,7 @@ from vitrine.columns import ANONYMOUS_ID, COLLECTOR_TS, LISTING_ID, SESSION_ID,
 from vitrine.functions import blank_to_null, tolerant_bigint, tolerant_bool
 from vitrine.operators.filters import date_range
 from vitrine.operators.keys import distinct_values
+from vitrine.operators.skew import salted_join
 from vitrine.operators.profile import approx_daily_distinct, daily_counts, sorted_preview, table_profile as profile_of
 from vitrine.operators.sessions import approx_session_stats as approx_stats_of
 from vitrine.operators.sessions import session_stats as stats_of
@@ -39,14 +40,15 @@ def event_time_fallback(spark: SparkSession, folder: str) -> DataFrame:
 def events_with_listing_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Raw events of known listings (exact raw id) with the integer listing key."""
     key_map = listing_key_map(read_table(spark, folder, "listing_versions"))
-    return _events(spark, folder).join(key_map, LISTING_ID, "inner")
+    return salted_join(_events(spark, folder), key_map, LISTING_ID, [SESSION_ID, COLLECTOR_TS])
 
 
 def known_listing_events(spark: SparkSession, folder: str) -> DataFrame:
     """Raw events whose trimmed listing id is a processed (located) listing."""
     located = located_listing_ids(read_table(spark, folder, "listing_versions")).withColumnRenamed(LISTING_ID, "_id")
     events = _events(spark, folder)
-    return events.join(located, blank_to_null(LISTING_ID) == F.col("_id"), "left_semi")
+    known = salted_join(events.withColumn("_id", blank_to_null(LISTING_ID)), located, "_id", [SESSION_ID, COLLECTOR_TS])
+    return known.select(*events.columns)
 
 
 def valid_listing_daily_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.recommender import hit_rate, holdout_split, popularity_baseline, session_transitions, train_next_listing
+from vitrine.columns import LISTING_ID, SESSION_ID
+from vitrine.operators.recommender import evaluated, hit_rate, holdout_split, popularity_baseline, session_transitions, train_next_listing
+from vitrine.plans.common import located_unified_events, read_table
 from vitrine.plans.pipeline import read_events, run_on_tables
+from vitrine.session import stored
 from vitrine.sources.parquet import write_table
 
 
@@ -27,3 +30,10 @@ def sequential_recommender_training(spark: SparkSession, folder: str, k: int = 1
     popular = hit_rate(popularity_baseline(train, k), test).select(F.col("hit_rate").alias("popularity_hit_rate"))
     write_table(hit_rate(model, test).crossJoin(popular), f"{out.root}/next_listing_evaluation")
     return model
+
+
+def next_listing_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out hit rates of the transition and the popularity recommender over sessions of located listings."""
+    events = located_unified_events(read_table(spark, folder, "interactions"), read_table(spark, folder, "listing_versions"))
+    kept = events.where(F.col("unified_user_id").isNotNull() & F.col(SESSION_ID).isNotNull() & F.col("event_ts").isNotNull())
+    return evaluated(stored(session_transitions(kept, SESSION_ID, LISTING_ID), "session-steps"))
