@@ -23,3 +23,13 @@ def test_unwanted_spellings_are_blocked_and_others_kept(spark):
     verdict = {r.url: r.verdict for r in got}
     assert [u for u in bad if verdict[u] != "block"] == []
     assert sum(verdict[u] == "block" for u in clean) <= 4
+
+
+def test_the_path_and_given_examples_decide_too(spark):
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choice(["th", "er", "on", "an", "re"]) for _ in range(3))
+    urls = [(f"http://{word()}.com/{word()}/{i}", False) for i in range(400)] + [(f"http://{word()}.com/jackpot-xxl/{i}", True) for i in range(80)]
+    # The columns clash with names that the filter might use itself.
+    pages = spark.createDataFrame([(u, "s", bad) for u, bad in urls], "url string, spelling string, rejected boolean")
+    got = url_filter.judged(pages, examples=pages.select("url", "rejected")).collect()
+    assert sum(r.rejected != (r.verdict == "block") for r in got) <= 4 and {r.spelling for r in got} == {"s"}

@@ -1,9 +1,11 @@
 """Score texts with a class-based bigram model.
 
 The most frequent words are sorted into classes by exchange: each word moves to the class where the
-class bigrams of the whole collection become likeliest, until few words move. A text's probability is
-the product over its words of the chance that one class follows another and of the word within its
-class. All other words form one class, with room for words never seen.
+class bigrams of the whole collection become likeliest, until few words move. Every other word that occurs
+more than once then moves to the class that is likeliest given its neighbours' classes, in sweeps that
+Spark spreads over the texts. A text's probability is the product over its words of the chance that one
+class follows another and of the word within its class. Words seen once form a class of their own, with
+room for words never seen, which they resemble.
 
 Counts cover all training texts. Frequent words' counts go to every executor, at most a fixed number
 of them; the others stay in a table that the rare words of each text are joined with.
@@ -26,7 +28,10 @@ from vitrine.session import stored
 
 #: Stands for the end of a text, which counts as a word.
 END = np.uint64(1)
+#: So many words, the most frequent, are exchanged one after the other; the sweeps place all others.
 CLUSTERED = 1000
+#: How often the other words are placed anew; from the second time on, with all neighbours' classes.
+PLACINGS = 2
 CLASSES = 32
 SWEEPS = 8
 SENT = 1 << 20
@@ -160,10 +165,72 @@ def _most_frequent(counts: DataFrame, most: int) -> Known:
     return Known(words[order], n[order])
 
 
+def _chances(both: np.ndarray) -> np.ndarray:
+    """log10 probability of each class after another, given how often they follow each other."""
+    share = (both.sum(0) + 1) / (both.sum() + len(both))
+    return np.log10((both + BACK_OFF * share) / (both.sum(1, keepdims=True) + BACK_OFF))
+
+
+def _class_pairs(texts: DataFrame, chosen: Known, of: np.ndarray, classes: int) -> np.ndarray:
+    """How often one class follows another, the beginning of a text counting as an end before it."""
+    size = classes + 2
+
+    def pairs(tokens: np.ndarray) -> np.ndarray:
+        group = of[placed(tokens, chosen)]
+        return (np.concatenate([[classes], group[:-1]]) * size + group).astype(np.uint64)
+
+    # No more rows than pairs of classes.
+    table, both = _counts(texts, pairs).toArrow(), np.zeros(size * size)
+    both[table["key"].to_numpy()] = table["n"].to_numpy()
+    return both.reshape(size, size)
+
+
+def _best_class(weights: np.ndarray):
+    """The likeliest class of each word, given how often it stands beside each class."""
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("beside")
+            beside, n = (lists.flatten().field(k).to_numpy() for k in (0, 1))
+            table = np.zeros((len(batch), len(weights)))
+            np.add.at(table, (np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy()), beside), n)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array((table @ weights).argmax(1))], names=["word", "class"])
+
+    return best
+
+
+def _placed_anew(texts: DataFrame, chosen: Known, of: np.ndarray, fixed: np.ndarray, both: np.ndarray, classes: int) -> np.ndarray:
+    """Move each word of ``chosen`` that isn't ``fixed`` to its likeliest class; words without any placed neighbour stay."""
+    size = classes + 2
+    free = np.append(~fixed, [False, False])
+    follows, total = _chances(both), np.log10(np.maximum(both.sum(0), 1))
+    # After the word comes class d, or before it: then the word's share of its class counts as well.
+    weights = np.concatenate([follows.T, follows - total])[:, :classes]
+
+    def beside(tokens: np.ndarray) -> np.ndarray:
+        at = placed(tokens, chosen)
+        group, mine = of[at], free[at]
+        before = np.concatenate([[classes], group[:-1]])
+        # Classes of words not placed yet say nothing.
+        right = np.flatnonzero(mine[:-1] & (group[1:] <= classes))
+        left = np.flatnonzero(mine & (before <= classes))
+        keys = [at[right] * 2 * size + group[right + 1], at[left] * 2 * size + size + before[left]]
+        return np.concatenate(keys).astype(np.uint64)
+
+    counts = _counts(texts, beside).select(F.expr(f"key div {2 * size}").alias("word"), F.struct((F.col("key") % (2 * size)).alias("at"), "n").alias("pair"))
+    # At most two entries for each class.
+    lists = counts.groupBy("word").agg(F.collect_list("pair").alias("beside"))
+    # No more rows than words sent.
+    table, of = lists.mapInArrow(_best_class(weights), "word long, class long").toArrow(), of.copy()
+    of[table["word"].to_numpy()] = table["class"].to_numpy()
+    return of
+
+
 def trained(texts: DataFrame, clustered: int = CLUSTERED, classes: int = CLASSES, sent: int = SENT) -> Model:
     """Learn from the whole ``text`` of every row; null counts as empty.
 
-    ``clustered`` words enter the exchange and at most ``sent`` counts go to the executors.
+    ``clustered`` words enter the exchange and at most ``sent`` counts go to the executors. Of the words
+    sent, all that occur more than once get a class.
     """
     texts = texts.select("text")
     counts = stored(_counts(texts, lambda tokens: tokens), "word-counts")
@@ -184,14 +251,27 @@ def trained(texts: DataFrame, clustered: int = CLUSTERED, classes: int = CLASSES
     matrix[table["key"].to_numpy()] = table["n"].to_numpy()
     matrix = matrix.reshape(n, n)
     of = exchanged(matrix, classes)
-    member = np.eye(classes + 2)[of]
-    both = member.T @ matrix @ member
-    share = (both.sum(0) + 1) / (both.sum() + classes + 2)
-    follows = np.log10((both + BACK_OFF * share) / (both.sum(1, keepdims=True) + BACK_OFF))
-    words = matrix.sum(0)
-    within = np.log10(np.maximum(words, 1) / np.maximum(member @ (member.T @ words), 1))
-    other = int(words[-1])
-    return Model(frequent, chosen, of, within, follows, total[0], total[1], other, total[1] - len(top) - (total[0] > 0), counts)
+
+    # From here on every word that occurs again has a place; those without a class yet count as rare ones.
+    again = np.flatnonzero(mine & (frequent.counts > 1))
+    again = np.union1d(again, top)
+    fixed = np.isin(again, top)
+    chosen = Known(frequent.words[again], np.arange(len(again)))
+    every = np.append(np.full(len(again), classes + 1), [classes, classes + 1])
+    every[np.flatnonzero(fixed)] = of[:-2]
+    both = _class_pairs(texts, chosen, every, classes)
+    for _ in range(PLACINGS if not fixed.all() else 0):
+        every = _placed_anew(texts, chosen, every, fixed, both, classes)
+        both = _class_pairs(texts, chosen, every, classes)
+    counted = np.append(frequent.counts[again], [1, 1])
+    within = np.log10(counted / np.maximum(both.sum(0)[every], 1))
+    within[-2:] = 0
+    grouped = int((every[:-2] <= classes).sum())
+    # A word without a class is scored like a rare one.
+    kept = np.append(every[:-2] <= classes, [True, True])
+    chosen = Known(chosen.words[kept[:-2]], np.arange(grouped))
+    other = int(both.sum(0)[-1])
+    return Model(frequent, chosen, every[kept], within[kept], _chances(both), total[0], total[1], other, total[1] - grouped - (total[0] > 0), counts)
 
 
 def placed(tokens: np.ndarray, chosen: Known) -> np.ndarray:

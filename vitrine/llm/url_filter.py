@@ -3,7 +3,8 @@
 One Markov model learns how accepted URLs are spelled and one how rejected ones are. Each predicts
 a character from up to 4 before it, leaning on shorter contexts where a longer one is rare. A URL is
 blocked when the rejected model explains it better by more than a calibrated margin for each
-character. Examples come from the URLs themselves: a host with a telling word is a rejected one.
+character. Both learn and judge the host and the path. Examples are a table of judged URLs or, without
+one, the URLs themselves: a host with a telling word is a rejected one.
 
 Counts are kept in hashed cells, so a model's size is fixed however many URLs it learns from.
 """
@@ -65,9 +66,9 @@ def _cells(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, 2 * CELLS), np.int32)
     for batch in batches:
-        rejected = batch.column("rejected").to_numpy(zero_copy_only=False).astype(bool)
+        rejected = batch.column("_rejected").to_numpy(zero_copy_only=False).astype(bool)
         for model in (0, 1):
-            for pair in _cells(*texts(batch.column("spelling").filter(pa.array(rejected == bool(model))))):
+            for pair in _cells(*texts(batch.column("_spelling").filter(pa.array(rejected == bool(model))))):
                 for cells in pair:
                     counts[model] += np.bincount(cells, minlength=2 * CELLS).astype(np.int32)
     cell = np.flatnonzero(counts.ravel())
@@ -87,7 +88,7 @@ def surprise(column: pa.Array, counts: np.ndarray) -> np.ndarray:
 
 def _margin(found: list) -> float:
     """The score, 0 at least, that splits the examples with the fewest errors, counting each class in full."""
-    total = {k: sum(r.n for r in found if r.rejected == k) for k in (False, True)}
+    total = {k: sum(r.n for r in found if r.rejected == k) or 1 for k in (False, True)}
     best, missed, wrong, before = (2.0, 0.0), 0.0, 1.0, None
     for row in sorted(found, key=lambda r: r.score):
         if missed + wrong < best[0]:
@@ -98,21 +99,35 @@ def _margin(found: list) -> float:
     return max(best[1], 0.0)
 
 
-def judged(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES, telling: tuple[str, ...] = TELLING) -> DataFrame:
+def _spelled(urls: DataFrame) -> DataFrame:
+    """Add ``host``, ``path`` and how both are spelled; the scheme, the query and the fragment are left out."""
+    host, path = parts()
+    rows = urls.withColumns({"host": host, "path": path})
+    # Digits carry no spelling.
+    return rows.withColumn("_spelling", F.regexp_replace(F.concat("host", "path"), r"[0-9]+", "0"))
+
+
+def judged(
+    pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES, telling: tuple[str, ...] = TELLING, examples: DataFrame | None = None
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``score`` and ``verdict`` (allow or block) to every row by its ``url``.
 
-    A null or malformed URL has an empty host and path and is allowed, repeated rows are judged
-    alike. With no rejected examples everything that no rule fits is allowed.
+    ``examples`` has judged URLs (``url``, boolean ``rejected``); without it the ``telling`` words in the
+    hosts of ``pages`` name the rejected ones. A null or malformed URL has an empty host and path and is
+    allowed, repeated rows are judged alike, an empty table gives an empty one, and columns named like
+    the added ones are replaced. With no rejected examples everything that no rule fits is allowed.
     """
     own = [c for c in pages.columns if c not in {"host", "path", "rule", "score", "verdict"}]
-    host, path = parts()
-    rejected = F.arrays_overlap(F.split("host", "[.-]"), F.array(*map(F.lit, telling)))
-    # Digits carry no spelling; the scheme, the query and the fragment are left out.
-    spelling = F.regexp_replace(F.col("host"), r"[0-9]+", "0")
-    rows = ruled(pages.select(*own, host.alias("host"), path.alias("path")), rules).withColumns({"rejected": rejected, "spelling": spelling})
-    examples = rows.select("spelling", "rejected").where("spelling != ''")
-    fold = F.pmod(F.xxhash64("spelling"), F.lit(CALIBRATION)) == 0
-    learned = examples.where(~fold).mapInArrow(_counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    rows = ruled(_spelled(pages.select(*own)), rules)
+    if examples is None:
+        told = F.arrays_overlap(F.split("host", "[.-]"), F.array(*map(F.lit, telling)))
+        examples = rows.select("host", "_spelling", told.alias("_rejected"))
+    else:
+        examples = _spelled(examples.select("url", F.col("rejected").alias("_rejected"))).where("_rejected is not null")
+    examples = examples.where("host != ''")
+    # All URLs of one host, numbered ones included, are either learned from or held back.
+    fold = F.pmod(F.xxhash64(F.regexp_replace("host", r"[0-9]+", "0")), F.lit(CALIBRATION)) == 0
+    learned = examples.where(~fold).select("_spelling", "_rejected").mapInArrow(_counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     # No more rows than cells.
     table = learned.toArrow()
     counts = np.zeros(4 * CELLS, np.float32)
@@ -123,14 +138,14 @@ def judged(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES, te
     def score(keep: list[str]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield arrow.with_columns(batch, keep, {"score": surprise(batch.column("spelling"), counts.value)})
+                yield arrow.with_columns(batch, keep, {"score": surprise(batch.column("_spelling"), counts.value)})
 
         return run
 
     scored = lambda df, keep: df.mapInArrow(score(keep), arrow.extended(df.schema, keep, {"score": DoubleType()}))
-    held = scored(examples.where(fold), ["rejected"]).groupBy("rejected", F.round("score", 2).alias("score")).agg(F.count("*").alias("n"))
+    held = scored(examples.where(fold), ["_rejected"]).groupBy(F.col("_rejected").alias("rejected"), F.round("score", 2).alias("score")).agg(F.count("*").alias("n"))
     margin = _margin(held.collect()) if some else float("inf")
-    result = scored(rows, [*own, "host", "path", "rule", "verdict", "spelling"])
+    result = scored(rows, [*own, "host", "path", "rule", "verdict"])
     verdict = F.coalesce("verdict", F.when(F.col("score") > margin, "block").otherwise("allow"))
     return result.select(*own, "host", "path", "rule", "score", verdict.alias("verdict"))
 
