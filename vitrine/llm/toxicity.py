@@ -4,7 +4,7 @@ Two words are alike when they share subsequences of 3 letters, less so the wider
 so an insult with letters put in or left out still resembles itself. Landmarks are the beginnings of
 words, and a word is compared as a whole and by all its beginnings, so inflected insults count as well.
 A text is described by its words' likeness to each of a few landmark words, which the labelled texts
-point out: the best of a beginning, the best of a whole word, and how many words are alike. The
+point out: the best of a beginning, the best of a whole word, and what share of words is alike. The
 landmarks' own likenesses whiten that description (Nyström), and a linear support vector machine is
 trained on it.
 """
@@ -31,6 +31,8 @@ DECAY = 0.9
 #: Words less alike than the first count as unrelated, from the second on as the same.
 LEAST, SAME = 0.55, 0.65
 LANDMARKS = 24
+#: A landmark is worth its place if it adds at least this share of the toxic texts.
+FEWEST = 0.01
 #: What a text is described by for each landmark.
 ASPECTS = 3
 #: Words up to these lengths are compared together, longer ones one by one.
@@ -183,20 +185,21 @@ def _likeness(landmarks: tuple[bytes, ...]) -> Likeness:
 
 def described(column: pa.Array, landmarks: list[bytes]) -> np.ndarray:
     """For each text and landmark: its words' best likeness by a beginning and as a whole, from 0
-    (unrelated) to 1, and the logarithm of how many words are alike."""
+    (unrelated) to 1, and the logarithm of how many words in a hundred are alike."""
     data, offsets = texts(column)
-    out = np.zeros((len(offsets) - 1, ASPECTS, len(landmarks)))
+    out, n_words = np.zeros((len(offsets) - 1, ASPECTS, len(landmarks))), np.ones(len(offsets) - 1)
     likeness = _likeness(tuple(landmarks))
 
     def add(rows: np.ndarray, value: np.ndarray) -> None:
         np.maximum.at(out[:, :2], rows, value)
         np.add.at(out[:, 2], rows, value[:, 0])
 
-    for at, _, words in slices(column, LOWER_CASED):
+    for at, to, words in slices(column, LOWER_CASED):
         if not len(words.starts) or not landmarks:
             continue
         base = offsets[at]
         owner = words.owner()
+        np.maximum(words.counts, 1, out=n_words[at:to])
         read = lambda a, b, base=base, words=words: _letters(bytes(data[base + words.starts[a] : base + words.ends[b - 1]]))
         bits = np.bitwise_or.reduceat(_BIT[data[base : base + words.origin[-1]]], words.starts)
         _, first, same = np.unique(words.hashes, return_index=True, return_inverse=True)
@@ -215,7 +218,8 @@ def described(column: pa.Array, landmarks: list[bytes]) -> np.ndarray:
         if apart:
             possible = likeness.possible(np.array([np.bitwise_or.reduce(bits[a:b]) for a, b in apart], np.uint32))
             add(at + owner[[a for a, _ in apart]], likeness.found([read(a, b) for a, b in apart], possible))
-    out[:, 2] = np.log1p(out[:, 2])
+    # A word that stands once in a long text by chance says little.
+    out[:, 2] = np.log1p(100 * out[:, 2] / n_words[:, None])
     return out.reshape(len(out), -1)
 
 
@@ -254,21 +258,31 @@ def fitted(landmarks: list[bytes], features: np.ndarray, toxic: np.ndarray) -> M
 
 
 def _pointed_out(training: DataFrame) -> list[bytes]:
-    """The beginnings of words that toxic texts hold most more often than others."""
+    """Beginnings of words that mark toxic texts, each chosen for the toxic texts that the ones before it leave out.
+
+    So insults of a language with few texts get their landmarks too.
+    """
     words = F.array_distinct(F.split(F.lower(F.regexp_replace("text", r"[^A-Za-z\s]", "")), r"\s+"))
-    lengths = range(LETTERS + 1, 11)
     long_words = F.filter(words, lambda w: F.length(w) > LETTERS)
     beginnings = F.flatten(F.transform(long_words, lambda w: F.array(*[F.substring(w, 1, n) for n in range(LETTERS + 1, 11)])))
-    starts = training.select("toxic", F.explode(F.array_distinct(beginnings)).alias("start"))
+    starts = training.select("toxic", F.monotonically_increasing_id().alias("at"), F.explode(F.array_distinct(beginnings)).alias("start"))
     n = {r.toxic: r["count"] for r in training.groupBy("toxic").count().collect()}
-    share = lambda toxic: F.count_if(F.col("toxic") == toxic) / F.lit(float(n.get(toxic, 1)))
-    lift = starts.groupBy("start").agg((share(1) - 3 * share(0)).alias("lift"), F.count_if(F.col("toxic") == 1).alias("n")).where("lift * n > 1")
-    # Longer beginnings first among equals; of one word's beginnings the best stands for all.
-    best = lift.orderBy(F.desc(F.col("lift") * F.length("start")), "start").limit(40 * LANDMARKS).collect()
+    # A toxic text counts 1, and a clean one as much more as there are fewer toxic ones, three times over.
+    price = 3 * n.get(1, 0) / max(n.get(0, 0), 1)
+    found = starts.groupBy("start").agg(F.collect_list(F.when(F.col("toxic") == 1, F.col("at"))).alias("toxic"), (F.count_if(F.col("toxic") == 0) * price).alias("cost"))
+    # Training texts are bounded in number, and so are the beginnings that several toxic ones share.
+    found = found.where((F.size("toxic") > 1) & (F.size("toxic") - F.col("cost") > 1))
+    left = {r.start: (set(r.toxic), r.cost) for r in found.collect()}
     chosen: list[str] = []
-    for start in (r.start for r in best):
-        if len(chosen) < LANDMARKS and not any(c.startswith(start) or start.startswith(c) for c in chosen):
-            chosen.append(start)
+    while left and len(chosen) < LANDMARKS:
+        # Longer beginnings first among equals.
+        gain, _, best = max((len(texts) - cost, len(start), start) for start, (texts, cost) in left.items())
+        if gain <= max(1, FEWEST * n.get(1, 0)):
+            break
+        chosen.append(best)
+        covered = left[best][0]
+        # Of one word's beginnings the best stands for all.
+        left = {s: (texts - covered, cost) for s, (texts, cost) in left.items() if not (s.startswith(best) or best.startswith(s))}
     return [c.encode() for c in chosen]
 
 
