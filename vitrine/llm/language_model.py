@@ -171,16 +171,10 @@ def _chances(both: np.ndarray) -> np.ndarray:
     return np.log10((both + BACK_OFF * share) / (both.sum(1, keepdims=True) + BACK_OFF))
 
 
-def _class_pairs(texts: DataFrame, chosen: Known, of: np.ndarray, classes: int) -> np.ndarray:
-    """How often one class follows another, the beginning of a text counting as an end before it."""
-    size = classes + 2
-
-    def pairs(tokens: np.ndarray) -> np.ndarray:
-        group = of[placed(tokens, chosen)]
-        return (np.concatenate([[classes], group[:-1]]) * size + group).astype(np.uint64)
-
+def _class_pairs(counts: DataFrame, size: int) -> np.ndarray:
+    """How often one class follows another, from counts by the first class times ``size`` plus the second."""
     # No more rows than pairs of classes.
-    table, both = _counts(texts, pairs).toArrow(), np.zeros(size * size)
+    table, both = counts.where(F.col("key") < size * size).toArrow(), np.zeros(size * size)
     both[table["key"].to_numpy()] = table["n"].to_numpy()
     return both.reshape(size, size)
 
@@ -199,27 +193,39 @@ def _best_class(weights: np.ndarray):
     return best
 
 
-def _placed_anew(texts: DataFrame, chosen: Known, of: np.ndarray, fixed: np.ndarray, both: np.ndarray, classes: int) -> np.ndarray:
-    """Move each word of ``chosen`` that isn't ``fixed`` to its likeliest class; words without any placed neighbour stay."""
+def _grouped(chosen: Known, of: np.ndarray, free: np.ndarray, classes: int):
+    """Keys of each token's class after the one before it, the beginning of a text counting as an end; then
+    of each ``free`` word with the class on either side."""
     size = classes + 2
-    free = np.append(~fixed, [False, False])
-    follows, total = _chances(both), np.log10(np.maximum(both.sum(0), 1))
-    # After the word comes class d, or before it: then the word's share of its class counts as well.
-    weights = np.concatenate([follows.T, follows - total])[:, :classes]
 
-    def beside(tokens: np.ndarray) -> np.ndarray:
+    def keyed(tokens: np.ndarray) -> np.ndarray:
         at = placed(tokens, chosen)
         group, mine = of[at], free[at]
         before = np.concatenate([[classes], group[:-1]])
+        pairs = before * size + group
+        if not free.any():
+            return pairs.astype(np.uint64)
         # Classes of words not placed yet say nothing.
         right = np.flatnonzero(mine[:-1] & (group[1:] <= classes))
         left = np.flatnonzero(mine & (before <= classes))
-        keys = [at[right] * 2 * size + group[right + 1], at[left] * 2 * size + size + before[left]]
-        return np.concatenate(keys).astype(np.uint64)
+        beside = [at[right] * 2 * size + group[right + 1], at[left] * 2 * size + size + before[left]]
+        return np.concatenate([pairs, size * size + np.concatenate(beside)]).astype(np.uint64)
 
-    counts = _counts(texts, beside).select(F.expr(f"key div {2 * size}").alias("word"), F.struct((F.col("key") % (2 * size)).alias("at"), "n").alias("pair"))
+    return keyed
+
+
+def _placed_anew(texts: DataFrame, chosen: Known, of: np.ndarray, fixed: np.ndarray, classes: int) -> np.ndarray:
+    """Move each word of ``chosen`` that isn't ``fixed`` to its likeliest class; words without any placed neighbour stay."""
+    size = classes + 2
+    counts = stored(_counts(texts, _grouped(chosen, of, np.append(~fixed, [False, False]), classes)), "neighbours")
+    both = _class_pairs(counts, size)
+    follows, total = _chances(both), np.log10(np.maximum(both.sum(0), 1))
+    # After the word comes class d, or before it: then the word's share of its class counts as well.
+    weights = np.concatenate([follows.T, follows - total])[:, :classes]
+    beside = counts.where(F.col("key") >= size * size).withColumn("key", F.col("key") - size * size)
+    beside = beside.select(F.expr(f"key div {2 * size}").alias("word"), F.struct((F.col("key") % (2 * size)).alias("at"), "n").alias("pair"))
     # At most two entries for each class.
-    lists = counts.groupBy("word").agg(F.collect_list("pair").alias("beside"))
+    lists = beside.groupBy("word").agg(F.collect_list("pair").alias("beside"))
     # No more rows than words sent.
     table, of = lists.mapInArrow(_best_class(weights), "word long, class long").toArrow(), of.copy()
     of[table["word"].to_numpy()] = table["class"].to_numpy()
@@ -259,10 +265,9 @@ def trained(texts: DataFrame, clustered: int = CLUSTERED, classes: int = CLASSES
     chosen = Known(frequent.words[again], np.arange(len(again)))
     every = np.append(np.full(len(again), classes + 1), [classes, classes + 1])
     every[np.flatnonzero(fixed)] = of[:-2]
-    both = _class_pairs(texts, chosen, every, classes)
     for _ in range(PLACINGS if not fixed.all() else 0):
-        every = _placed_anew(texts, chosen, every, fixed, both, classes)
-        both = _class_pairs(texts, chosen, every, classes)
+        every = _placed_anew(texts, chosen, every, fixed, classes)
+    both = _class_pairs(_counts(texts, _grouped(chosen, every, np.zeros(len(every), bool), classes)), classes + 2)
     counted = np.append(frequent.counts[again], [1, 1])
     within = np.log10(counted / np.maximum(both.sum(0)[every], 1))
     within[-2:] = 0
