@@ -72,6 +72,18 @@ def test_identity_map_drops_visitors_past_the_limit(spark, tmp_path):
     assert {r[0]: r[1] for r in read_identity_map(spark, sink).collect()} == {"a1": "u0", "a2": None}
 
 
+def test_identity_stream_stores_each_pair_once(spark, tmp_path):
+    source, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # Made-up ids for the test; the visitor without an id is one visitor.
+    listing = spark.createDataFrame([("L1",)], "anonymized_listing_id string")
+    event = lambda visitor, user: {"anonymized_listing_id": "L1", "anonymized_anonymous_id": visitor, "anonymized_user_id": user}
+    for day in ("2024-01-01", "2024-01-02"):
+        write_day(source, day, [event("a", "u2"), event("a", ""), event(" ", "u1"), event("", "u1")] * 3)
+        identity_map_stream(spark, f"{source}/*", listing, sink, ckpt).awaitTermination()
+    assert sorted(map(str, (tuple(r) for r in spark.read.parquet(sink).collect()))) == ["('a', 'u2')", "('a', None)", "(None, 'u1')"]
+    assert {r[0]: r[1] for r in read_identity_map(spark, sink).collect()} == {"a": "u2", None: "u1"}
+
+
 def test_ingest_keeps_repeated_rows_and_late_files(spark, tmp_path):
     source, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     row = {"anonymized_listing_id": " L1 ", "collector_timestamp": "", "event_type": "VIEW"}

@@ -1,47 +1,30 @@
 """Streaming identity map: anonymous visitor id to its smallest user, maintained as events arrive.
 
-The state per visitor is bounded: the set of distinct users seen, kept only while it has at most
-``limit`` members. Once a visitor passes the limit it is marked as a shared device, its set is
-dropped and it leaves the map for good, so a visitor seen with very many users costs one flag, not
-a growing set. The per-visitor update runs in ``applyInPandasWithState`` over Arrow batches.
+The stream keeps each pair of visitor and user once: Spark's own deduplication remembers the pairs
+seen and appends new ones to a Parquet table. The map is an aggregate over that table, which is far
+smaller than the events. State and work are dealt by pair, so a device id shared by very many
+users or events never fills one task, and no Python runs per visitor.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vitrine.columns import ANONYMOUS_ID, LISTING_ID, USER_ID
-from vitrine.operators.identity import COLLISION_LIMIT
+from vitrine.operators.identity import COLLISION_LIMIT, identity_map
 from vitrine.operators.typing import clean_event_ids
-from vitrine.streaming.events import _run, batch_log_writer, read_batch_log, read_event_stream
-
-OUTPUT_SCHEMA = "anon_missing boolean, anon_key string, collided boolean, id string"
-STATE_SCHEMA = "collided boolean, users array<string>"
+from vitrine.streaming.events import _run, read_event_stream
 
+PAIR_SCHEMA = "anonymous_id string, user_id string"
 
-def _updater(limit: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        anon_missing, anon_key = key
-        collided, users = (state.get[0], set(state.get[1] or [])) if state.exists else (False, set())
-        for batch in batches:
-            if collided:
-                continue
-            users.update(batch["user"].dropna().tolist())
-            if len(users) > limit:
-                collided, users = True, set()
-        state.update((collided, sorted(users)))
-        chosen = min(users) if users and not collided else None
-        yield pd.DataFrame(
-            {"anon_missing": [anon_missing], "anon_key": [anon_key], "collided": [collided], "id": [chosen]}
-        )
 
-    return update
+def distinct_pairs(stream: DataFrame, listing_ids: DataFrame) -> DataFrame:
+    """Each ``(anonymous_id, user_id)`` of rows whose raw listing id is in ``listing_ids``, once."""
+    known = clean_event_ids(stream.join(listing_ids.select(LISTING_ID), LISTING_ID, "left_semi"))
+    pairs = known.select(F.col(ANONYMOUS_ID).alias("anonymous_id"), F.col(USER_ID).alias("user_id"))
+    return pairs.dropDuplicates(["anonymous_id", "user_id"])
 
 
 def identity_map_stream(
@@ -50,34 +33,31 @@ def identity_map_stream(
     listing_ids: DataFrame,
     sink: str,
     checkpoint: str,
-    limit: int = COLLISION_LIMIT,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     null_value: str | None = None,
 ) -> StreamingQuery:
-    """Maintain the identity map from arriving rows whose raw listing id is in ``listing_ids``.
+    """Append the visitor and user pairs that arriving files show for the first time to ``sink``.
 
     User and visitor ids are trimmed (blank to NULL); a NULL visitor id is one visitor of its own.
+    The file sink records committed batches and compacts that record, so a restart adds nothing twice.
     """
     stream = read_event_stream(spark, source, max_files_per_trigger, null_value=null_value)
-    known = clean_event_ids(stream.join(listing_ids.select(LISTING_ID), LISTING_ID, "left_semi"))
-    keyed = known.select(
-        F.col(ANONYMOUS_ID).isNull().alias("anon_missing"),
-        F.coalesce(F.col(ANONYMOUS_ID), F.lit("")).alias("anon_key"),
-        F.col(USER_ID).alias("user"),
-    )
-    updates = keyed.groupBy("anon_missing", "anon_key").applyInPandasWithState(
-        _updater(limit), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        batch_log_writer(sink)
+    writer = (
+        distinct_pairs(stream, listing_ids)
+        .writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
     )
     return _run(writer, available_now)
 
 
-def read_identity_map(spark: SparkSession, sink: str) -> DataFrame:
-    """The current map ``(anonymous_id, id)`` from the sink of ``identity_map_stream``."""
-    current = read_batch_log(spark, sink, ["anon_missing", "anon_key"])
-    return current.where(~F.col("collided")).select(
-        F.when(~F.col("anon_missing"), F.col("anon_key")).alias("anonymous_id"), "id"
-    )
+def read_identity_map(spark: SparkSession, sink: str, limit: int = COLLISION_LIMIT) -> DataFrame:
+    """The current map ``(anonymous_id, id)`` from the sink of :func:`identity_map_stream`.
+
+    A visitor seen with more than ``limit`` users is a shared device and is not in the map.
+    """
+    pairs = spark.read.schema(PAIR_SCHEMA).parquet(sink)
+    users = pairs.groupBy("anonymous_id").agg(F.count("user_id").alias("n_users"), F.min("user_id").alias("min_user"))
+    return identity_map(users, limit=limit)
