@@ -41,11 +41,10 @@ def test_matches_a_search_for_every_window(spark):
     items, texts = cases()
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)] + [(1, "", 0)], "doc_id long, text string, n_hit int")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    for size in (decontamination.BLOCK_CHARS, 1500):
-        got = decontamination.marked(docs, bench, keep=["doc_id"], block_chars=size).collect()
-        assert len(got) == len(texts) + 1
-        for row in got:
-            assert (row.n_words, row.n_hit, row.item_ids, row.contaminated) == brute(texts[row.doc_id], items), row.doc_id
+    got = decontamination.marked(docs, bench, keep=["doc_id"]).collect()
+    assert len(got) == len(texts) + 1
+    for row in got:
+        assert (row.n_words, row.n_hit, row.item_ids, row.contaminated) == brute(texts[row.doc_id], items), row.doc_id
 
 
 def test_empty_tables(spark):
