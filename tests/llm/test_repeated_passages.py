@@ -72,9 +72,10 @@ def test_a_very_common_run_is_spread_by_its_windows(spark, monkeypatch):
     rows = [(i, f"{around()} {run} {around()}") for i in range(200)]
     rows += [(200 + i, f"{i} {rows[i][1]}") for i in range(0, 200, 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    scanned = docs.selectExpr("doc_id", "doc_id as row_key", "text")
-    largest = lambda most: max(r["count"] for r in passages._blocks(scanned, most).groupBy("block").count().collect())
-    assert largest(1000) >= 250 and largest(100) == 2
-    monkeypatch.setattr(passages._blocks, "__defaults__", (100,))
+    monkeypatch.setattr(passages._factors, "__defaults__", (100,))
+    blocks = []
+    parsed = passages._common_factors
+    monkeypatch.setattr(passages, "_common_factors", lambda singles: blocks.append(singles.count()) or parsed(singles))
     got = passages.without_repeats(docs).collect()
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, " ".join(r.text.split())) for r in got) == brute(rows)
+    assert blocks[0] > 250 * 30

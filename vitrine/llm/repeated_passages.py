@@ -9,9 +9,9 @@ and another begins, the windows that cross the boundary were looked up as well,
 
 Runs that only one document holds repeat nothing, so a first pass finds the others and only their
 windows travel. Two independent hashes, 95 bits in all, tell windows apart. Neighbouring windows
-mostly belong to the same run and travel together. Where a run is very common, each of its windows
-gets a block of its own, named by the window's hash, so no block holds more than a fixed number of
-different windows.
+mostly belong to the same run and travel together. Where a run is very common, its windows travel one
+by one instead: the earliest document of each is a grouped minimum, so neither many different
+windows around one run nor many copies of one window fill a task.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from vitrine.llm import arrow
+from vitrine.llm.marks import marks_of, may_hold
 from vitrine.llm.quality import word_array
 from vitrine.llm.words import AS_WRITTEN, Words, slices, sliding
+from vitrine.operators.skew import salted_join
 from vitrine.session import stored
 
 WINDOW = 50
@@ -35,8 +37,6 @@ RUN = 14
 NEIGHBOURS = WINDOW - RUN + 1
 _WINDOW_HASH = np.dtype([("words", "<u8"), ("letters", "<u4")])
 _PLACE_BITS = np.uint64(20)
-#: Marks for runs, shared by runs with the same lowest bits: a wrong mark costs some traffic, never a result.
-_MARK_BITS = 28
 #: A run with more stretches than this is split into its windows.
 MOST_TOGETHER = 5_000
 
@@ -77,53 +77,59 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(s.run.view(np.int64)), pa.array(doc[s.row])], names=["run", "doc_id"])
 
 
-def _marks(found: DataFrame) -> np.ndarray:
-    """Bits that are set for every ``run`` of ``found``, by its lowest bits; their number is fixed."""
-    slot = F.col("run").bitwiseAND((1 << _MARK_BITS) - 1)
-    bit = F.expr("shiftleft(1L, cast(run & 63 as int))")
-    # No more rows than there are groups of 64 marks.
-    table = found.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    marks = np.zeros(1 << _MARK_BITS - 6, np.uint64)
-    marks[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
-    return marks
-
-
-def _marked(marks: np.ndarray, run: np.ndarray) -> np.ndarray:
-    slot = run & np.uint64((1 << _MARK_BITS) - 1)
-    return (marks[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _windows(shared, common):
-    """The windows of shared runs: their block, the document, the first window's word, and the windows' hashes."""
+    """The windows of shared runs, but for common ones: block, document, the first window's word, and the windows' hashes."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, row_key = (np.asarray(batch.column(c)) for c in ("doc_id", "row_key"))
             for s in _stretches(batch.column("text")):
-                kept = _marked(shared.value, s.run)
+                kept = may_hold(shared.value, s.run) & ~may_hold(common.value, s.run)
                 if not kept.any():
                     continue
                 length = np.diff(s.first)
-                place = s.window[np.repeat(kept, length)]
-                run, row, start, length = s.run[kept], s.row[kept], s.start[kept], length[kept]
+                place, length = s.window[np.repeat(kept, length)], length[kept]
                 hashes = np.empty(len(place), _WINDOW_HASH)
                 hashes["words"], hashes["letters"] = s.words.runs(WINDOW)[0][place], s.words.spelled(WINDOW)[place]
-                # Equal windows belong to equal runs, so either all of them stand alone or none.
-                alone = _marked(common.value, run)
-                rows = np.where(alone, length, 1)
-                first = np.repeat(np.cumsum(length) - length, rows)
-                past = np.arange(len(first)) - np.repeat(np.cumsum(rows) - rows, rows)
-                alone, run, row, start = (np.repeat(x, rows) for x in (alone, run, row, start))
-                first, start = first + past, start + past
-                block = np.where(alone, hashes["words"][first], run)
-                ends = (np.append(first, len(place)) * _WINDOW_HASH.itemsize).astype(np.int32)
-                blob = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(hashes.tobytes())])
-                columns = [block.view(np.int64), doc[row], row_key[row], start]
+                ends = (np.concatenate([[0], np.cumsum(length)]) * _WINDOW_HASH.itemsize).astype(np.int32)
+                blob = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(hashes.tobytes())])
+                columns = [s.run[kept].view(np.int64), doc[s.row[kept]], row_key[s.row[kept]], s.start[kept]]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), blob], names=["block", "doc_id", "row_key", "start", "windows"])
 
     return windows
 
 
+def _single_windows(common):
+    """Each window of the common runs in a row of its own."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, row_key = (np.asarray(batch.column(c)) for c in ("doc_id", "row_key"))
+            for s in _stretches(batch.column("text")):
+                kept = np.repeat(may_hold(common.value, s.run), np.diff(s.first))
+                if not kept.any():
+                    continue
+                stretch, place = np.repeat(np.arange(len(s.run)), np.diff(s.first))[kept], s.window[kept]
+                row, start = s.row[stretch], s.start[stretch] + np.flatnonzero(kept) - s.first[stretch]
+                words, letters = s.words.runs(WINDOW)[0][place].view(np.int64), s.words.spelled(WINDOW)[place].astype(np.int64)
+                columns = [words, letters, doc[row], row_key[row], start]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["words", "letters", "doc_id", "row_key", "begin"])
+
+    return windows
+
+
+def _common_factors(singles: DataFrame) -> DataFrame:
+    """Windows of common runs that an earlier document holds.
+
+    The earliest document of each window is a minimum, so copies are combined before they are
+    shuffled, and the join deals the copies of one window to many tasks.
+    """
+    rows = stored(singles.withColumn("window", F.struct("words", "letters")).drop("words", "letters"), "common-windows")
+    first = rows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    again = salted_join(rows, first.select("window", "first"), "window", ["doc_id", "begin"]).where("first < doc_id")
+    return again.select("doc_id", "row_key", "begin", (F.col("begin") + WINDOW).alias("end"))
+
+
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches whose windows an earlier document holds; the rows come sorted by block and document.
 
@@ -163,13 +169,17 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[owner], row_key[owner], begin, end)], names=["doc_id", "row_key", "begin", "end"])
 
 
-def _blocks(scanned: DataFrame, most: int = MOST_TOGETHER) -> DataFrame:
-    """The windows that more than one document may hold, by block; runs with over ``most`` stretches are split."""
+def _factors(scanned: DataFrame, most: int = MOST_TOGETHER) -> DataFrame:
+    """Stretches of each document that an earlier one holds; runs with over ``most`` stretches are split into windows."""
     runs = scanned.mapInArrow(_runs, "run long, doc_id long").groupBy("run")
     runs = runs.agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("least < last")
     runs = stored(runs.select("run", "n"), "shared-runs")
-    shared, common = (scanned.sparkSession.sparkContext.broadcast(_marks(found)) for found in (runs, runs.where(F.col("n") > most)))
-    return scanned.mapInArrow(_windows(shared, common), "block long, doc_id long, row_key long, start long, windows binary")
+    shared, common = (scanned.sparkSession.sparkContext.broadcast(marks_of(found, "run")) for found in (runs, runs.where(F.col("n") > most)))
+    blocks = scanned.mapInArrow(_windows(shared, common), "block long, doc_id long, row_key long, start long, windows binary")
+    blocks = blocks.repartition("block").sortWithinPartitions("block", "doc_id")
+    factors = blocks.mapInArrow(_parsed, "doc_id long, row_key long, begin long, end long")
+    singles = scanned.mapInArrow(_single_windows(common), "words long, letters long, doc_id long, row_key long, begin long")
+    return factors.union(_common_factors(singles))
 
 
 def _cut(text: str, keep: list[str]):
@@ -216,11 +226,10 @@ def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     own = [c for c in docs.columns if c not in {"n_words", "n_removed"}]
     key = F.xxhash64("doc_id", text)
     scanned = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), key.alias("row_key"), F.col(text).alias("text"))
-    blocks = _blocks(scanned).repartition("block").sortWithinPartitions("block", "doc_id")
-    factors = blocks.mapInArrow(_parsed, "doc_id long, row_key long, begin long, end long").distinct()
     # A document's factors are no more than its words.
-    factors = factors.groupBy(F.col("row_key").alias("_key")).agg(F.collect_list(F.struct("begin", "end")).alias("_factors"))
-    joined = docs.select(*own, key.alias("_row")).join(factors, F.col("_row") == F.col("_key"), "left")
+    factors = _factors(scanned).groupBy(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
+    factors = factors.agg(F.collect_set(F.struct("begin", "end")).alias("_factors"))
+    joined = docs.select(*own, key.alias("_row")).join(factors, (F.col("doc_id") == F.col("_id")) & (F.col("_row") == F.col("_key")), "left")
     schema = arrow.extended(docs.schema, own, {"n_words": LongType(), "n_removed": LongType()})
     return joined.select(*own, "_factors").mapInArrow(_cut(text, own), schema)
 
