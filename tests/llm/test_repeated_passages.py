@@ -72,10 +72,21 @@ def test_a_very_common_run_is_spread_by_its_windows(spark, monkeypatch):
     rows = [(i, f"{around()} {run} {around()}") for i in range(200)]
     rows += [(200 + i, f"{i} {rows[i][1]}") for i in range(0, 200, 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    monkeypatch.setattr(passages._factors, "__defaults__", (100,))
-    blocks = []
-    parsed = passages._common_factors
-    monkeypatch.setattr(passages, "_common_factors", lambda singles: blocks.append(singles.count()) or parsed(singles))
+    monkeypatch.setattr(passages._shared_runs, "__defaults__", (100,))
+    got = passages.without_repeats(docs).collect()
+    assert sorted((str(r.doc_id), r.n_words, r.n_removed, " ".join(r.text.split())) for r in got) == brute(rows)
+
+
+def test_hot_windows_are_cut_where_they_stand(spark, monkeypatch):
+    rng = random.Random(7)
+    word = lambda: rng.choice("abcdefgh") + str(rng.randrange(9))
+    passage = " ".join(word() for _ in range(70))
+    rows = [(i, " ".join([*(word() for _ in range(rng.randrange(60))), passage, *(word() for _ in range(30))])) for i in range(60)]
+    rows += [(None, passage), (7, rows[30][1]), (61, f"{passage}\n{passage}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(passages._shared_runs, "__defaults__", (20,))
+    scanned = docs.where("doc_id is not null").selectExpr("doc_id", "text")
+    hot = passages._hot_windows(scanned, passages._shared_runs(scanned)[1])
+    assert len(hot[0]) >= 21 and hot[1].min() == 0
     got = passages.without_repeats(docs).collect()
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, " ".join(r.text.split())) for r in got) == brute(rows)
-    assert blocks[0] > 250 * 30

@@ -9,9 +9,10 @@ and another begins, the windows that cross the boundary were looked up as well,
 
 Runs that only one document holds repeat nothing, so a first pass finds the others and only their
 windows travel. Two independent hashes, 95 bits in all, tell windows apart. Neighbouring windows
-mostly belong to the same run and travel together. Where a run is very common, its windows travel one
-by one instead: the earliest document of each is a grouped minimum, so neither many different
-windows around one run nor many copies of one window fill a task.
+mostly belong to the same run and travel together. Where a run is very common, each of its windows
+gets a block of its own, named by the window's hash. The few windows that hold a large share of
+those don't travel at all: their earliest documents are a grouped minimum, which every task knows.
+So neither many different windows around one run nor many copies of one window fill a task.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ from vitrine.llm import arrow
 from vitrine.llm.marks import marks_of, may_hold
 from vitrine.llm.quality import word_array
 from vitrine.llm.words import AS_WRITTEN, Words, slices, sliding
-from vitrine.operators.skew import salted_join
 from vitrine.session import stored
 
 WINDOW = 50
@@ -39,6 +39,9 @@ _WINDOW_HASH = np.dtype([("words", "<u8"), ("letters", "<u4")])
 _PLACE_BITS = np.uint64(20)
 #: A run with more stretches than this is split into its windows.
 MOST_TOGETHER = 5_000
+#: A window is hot when it holds at least one in so many windows of common runs.
+HOT_SHARE = 1_000
+_NEVER = np.iinfo(np.int64).max
 
 
 class Stretches(NamedTuple):
@@ -77,59 +80,87 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(s.run.view(np.int64)), pa.array(doc[s.row])], names=["run", "doc_id"])
 
 
-def _windows(shared, common):
-    """The windows of shared runs, but for common ones: block, document, the first window's word, and the windows' hashes."""
+def _common_windows(common):
+    """The hashes of each window of the common runs, and its document."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, row_key = (np.asarray(batch.column(c)) for c in ("doc_id", "row_key"))
+            doc = np.asarray(batch.column("doc_id"))
             for s in _stretches(batch.column("text")):
-                kept = may_hold(shared.value, s.run) & ~may_hold(common.value, s.run)
-                if not kept.any():
-                    continue
-                length = np.diff(s.first)
-                place, length = s.window[np.repeat(kept, length)], length[kept]
-                hashes = np.empty(len(place), _WINDOW_HASH)
-                hashes["words"], hashes["letters"] = s.words.runs(WINDOW)[0][place], s.words.spelled(WINDOW)[place]
-                ends = (np.concatenate([[0], np.cumsum(length)]) * _WINDOW_HASH.itemsize).astype(np.int32)
-                blob = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(hashes.tobytes())])
-                columns = [s.run[kept].view(np.int64), doc[s.row[kept]], row_key[s.row[kept]], s.start[kept]]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), blob], names=["block", "doc_id", "row_key", "start", "windows"])
+                kept = np.repeat(may_hold(common.value, s.run), np.diff(s.first))
+                if kept.any():
+                    place, row = s.window[kept], np.repeat(s.row, np.diff(s.first))[kept]
+                    words, letters = s.words.runs(WINDOW)[0][place].view(np.int64), s.words.spelled(WINDOW)[place].astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, (words, letters, doc[row]))], names=["words", "letters", "doc_id"])
 
     return windows
 
 
-def _single_windows(common):
-    """Each window of the common runs in a row of its own."""
+def _hot_windows(scanned: DataFrame, common, share: int = HOT_SHARE) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that hold at least one in ``share`` of all windows of common runs, and the earliest document of each.
+
+    There are never more than ``share`` of them. Copies are combined before they are shuffled.
+    """
+    found = scanned.mapInArrow(_common_windows(common), "words long, letters long, doc_id long").groupBy("words", "letters")
+    found = stored(found.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "common-windows")
+    total = found.agg(F.sum("n")).first()[0] or 0
+    table = found.where(F.col("n") * share >= total).toArrow()
+    hashes = np.empty(len(table), _WINDOW_HASH)
+    hashes["words"], hashes["letters"] = table["words"].to_numpy().view(np.uint64), table["letters"].to_numpy()
+    order = np.argsort(hashes["words"], kind="stable")
+    return hashes[order], table["first"].to_numpy()[order]
+
+
+def _earliest(hot: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    """The earliest document of each window that is hot, or ``_NEVER``."""
+    known, first = hot
+    found = np.full(len(hashes), _NEVER)
+    left, right = (np.searchsorted(known["words"], hashes["words"], side) for side in ("left", "right"))
+    near = np.flatnonzero(right > left)
+    owner, at = arrow.positions(left[near], (right - left)[near])
+    same = known["letters"][at] == hashes["letters"][near[owner]]
+    found[near[owner[same]]] = first[at[same]]
+    return found
+
+
+def _windows(shared, common, hot):
+    """The windows of shared runs but for hot ones: block, document, the first window's word, and the windows' hashes."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, row_key = (np.asarray(batch.column(c)) for c in ("doc_id", "row_key"))
             for s in _stretches(batch.column("text")):
-                kept = np.repeat(may_hold(common.value, s.run), np.diff(s.first))
+                kept = may_hold(shared.value, s.run)
                 if not kept.any():
                     continue
-                stretch, place = np.repeat(np.arange(len(s.run)), np.diff(s.first))[kept], s.window[kept]
-                row, start = s.row[stretch], s.start[stretch] + np.flatnonzero(kept) - s.first[stretch]
-                words, letters = s.words.runs(WINDOW)[0][place].view(np.int64), s.words.spelled(WINDOW)[place].astype(np.int64)
-                columns = [words, letters, doc[row], row_key[row], start]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["words", "letters", "doc_id", "row_key", "begin"])
+                length = np.diff(s.first)
+                place = s.window[np.repeat(kept, length)]
+                run, row, start, length = s.run[kept], s.row[kept], s.start[kept], length[kept]
+                hashes = np.empty(len(place), _WINDOW_HASH)
+                hashes["words"], hashes["letters"] = s.words.runs(WINDOW)[0][place], s.words.spelled(WINDOW)[place]
+                # Equal windows belong to equal runs, so either all of them stand alone or none.
+                alone = may_hold(common.value, run)
+                rows = np.where(alone, length, 1)
+                first = np.repeat(np.cumsum(length) - length, rows)
+                past = np.arange(len(first)) - np.repeat(np.cumsum(rows) - rows, rows)
+                alone, run, row, start = (np.repeat(x, rows) for x in (alone, run, row, start))
+                first, start = first + past, start + past
+                # A hot window always stands alone.
+                cold = ~alone | (_earliest(hot.value, hashes[first]) == _NEVER)
+                size = np.where(alone, 1, np.repeat(length, rows))[cold]
+                alone, run, row, start, first = (x[cold] for x in (alone, run, row, start, first))
+                if not len(first):
+                    continue
+                block = np.where(alone, hashes["words"][first], run)
+                hashes = hashes[arrow.positions(first, size)[1]]
+                ends = (np.concatenate([[0], np.cumsum(size)]) * _WINDOW_HASH.itemsize).astype(np.int32)
+                blob = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(hashes.tobytes())])
+                columns = [block.view(np.int64), doc[row], row_key[row], start]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), blob], names=["block", "doc_id", "row_key", "start", "windows"])
 
     return windows
 
 
-def _common_factors(singles: DataFrame) -> DataFrame:
-    """Windows of common runs that an earlier document holds.
-
-    The earliest document of each window is a minimum, so copies are combined before they are
-    shuffled, and the join deals the copies of one window to many tasks.
-    """
-    rows = stored(singles.withColumn("window", F.struct("words", "letters")).drop("words", "letters"), "common-windows")
-    first = rows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    again = salted_join(rows, first.select("window", "first"), "window", ["doc_id", "begin"]).where("first < doc_id")
-    return again.select("doc_id", "row_key", "begin", (F.col("begin") + WINDOW).alias("end"))
-
-
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches whose windows an earlier document holds; the rows come sorted by block and document.
 
@@ -169,32 +200,45 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[owner], row_key[owner], begin, end)], names=["doc_id", "row_key", "begin", "end"])
 
 
-def _factors(scanned: DataFrame, most: int = MOST_TOGETHER) -> DataFrame:
-    """Stretches of each document that an earlier one holds; runs with over ``most`` stretches are split into windows."""
+def _shared_runs(scanned: DataFrame, most: int = MOST_TOGETHER):
+    """Marks for the runs that several documents hold, and for those with more than ``most`` stretches."""
     runs = scanned.mapInArrow(_runs, "run long, doc_id long").groupBy("run")
     runs = runs.agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("least < last")
     runs = stored(runs.select("run", "n"), "shared-runs")
-    shared, common = (scanned.sparkSession.sparkContext.broadcast(marks_of(found, "run")) for found in (runs, runs.where(F.col("n") > most)))
-    blocks = scanned.mapInArrow(_windows(shared, common), "block long, doc_id long, row_key long, start long, windows binary")
-    blocks = blocks.repartition("block").sortWithinPartitions("block", "doc_id")
-    factors = blocks.mapInArrow(_parsed, "doc_id long, row_key long, begin long, end long")
-    singles = scanned.mapInArrow(_single_windows(common), "words long, letters long, doc_id long, row_key long, begin long")
-    return factors.union(_common_factors(singles))
+    return tuple(scanned.sparkSession.sparkContext.broadcast(marks_of(found, "run")) for found in (runs, runs.where(F.col("n") > most)))
+
 
+def _hot_places(words: Words, hot: tuple[np.ndarray, np.ndarray], doc: np.ndarray) -> np.ndarray:
+    """The words at which a hot window starts that an earlier document holds; ``doc`` names the texts' documents."""
+    hashes, valid = words.runs(WINDOW)
+    near = np.flatnonzero(valid & np.isin(hashes, hot[0]["words"])) if len(hot[0]) else np.zeros(0, np.int64)
+    if not len(near):
+        return near
+    found = np.empty(len(near), _WINDOW_HASH)
+    found["words"], found["letters"] = hashes[near], words.spelled(WINDOW)[near]
+    return near[_earliest(hot, found) < doc[words.owner()[near]]]
 
-def _cut(text: str, keep: list[str]):
+
+def _cut(text: str, keep: list[str], hot):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             factors = batch.column("_factors").to_pylist()
             column = batch.column(text).to_pylist()
             n_words, removed = np.zeros(len(column), np.int64), np.zeros(len(column), np.int64)
+            # Nothing is earlier than a row without an id.
+            doc = batch.column("doc_id").cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
             for at, to, words in slices(batch.column(text), AS_WRITTEN):
                 n_words[at:to] = words.counts
+                places = _hot_places(words, hot.value, doc[at:to])
+                edges = np.searchsorted(places, words.first)
                 for r in range(at, to):
-                    if not factors[r]:
+                    own = places[edges[r - at] : edges[r - at + 1]] - words.first[r - at]
+                    if not factors[r] and not len(own):
                         continue
                     gone = np.zeros(n_words[r] + 1, np.int64)
-                    for f in factors[r]:
+                    gone[own] += 1
+                    np.subtract.at(gone, own + WINDOW, 1)
+                    for f in factors[r] or []:
                         gone[f["begin"]] += 1
                         gone[f["end"]] -= 1
                     gone = np.cumsum(gone)[:-1] > 0
@@ -204,9 +248,9 @@ def _cut(text: str, keep: list[str]):
                     own = words.starts[first : first + n_words[r]]
                     origin = words.origin[r - at]
                     raw = column[r].encode()
-                    edges = np.flatnonzero(np.diff(np.concatenate([[True], gone, [True]]).astype(np.int8)))
+                    turns = np.flatnonzero(np.diff(np.concatenate([[True], gone, [True]]).astype(np.int8)))
                     ends = np.append(own - origin, len(raw))
-                    column[r] = b"".join(raw[ends[a] : ends[b]] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
+                    column[r] = b"".join(raw[ends[a] : ends[b]] for a, b in zip(turns[::2], turns[1::2], strict=True)).decode()
             new = pa.array(column, pa.string())
             names = [c for c in keep if c != text]
             done = arrow.with_columns(batch, names, {text: new, "n_words": n_words, "n_removed": removed})
@@ -226,12 +270,17 @@ def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     own = [c for c in docs.columns if c not in {"n_words", "n_removed"}]
     key = F.xxhash64("doc_id", text)
     scanned = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), key.alias("row_key"), F.col(text).alias("text"))
+    shared, common = _shared_runs(scanned)
+    hot = docs.sparkSession.sparkContext.broadcast(_hot_windows(scanned, common))
+    blocks = scanned.mapInArrow(_windows(shared, common, hot), "block long, doc_id long, row_key long, start long, windows binary")
+    blocks = blocks.repartition("block").sortWithinPartitions("block", "doc_id")
+    factors = blocks.mapInArrow(_parsed, "doc_id long, row_key long, begin long, end long")
     # A document's factors are no more than its words.
-    factors = _factors(scanned).groupBy(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
+    factors = factors.groupBy(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
     factors = factors.agg(F.collect_set(F.struct("begin", "end")).alias("_factors"))
     joined = docs.select(*own, key.alias("_row")).join(factors, (F.col("doc_id") == F.col("_id")) & (F.col("_row") == F.col("_key")), "left")
     schema = arrow.extended(docs.schema, own, {"n_words": LongType(), "n_removed": LongType()})
-    return joined.select(*own, "_factors").mapInArrow(_cut(text, own), schema)
+    return joined.select(*own, "_factors").mapInArrow(_cut(text, own, hot), schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
