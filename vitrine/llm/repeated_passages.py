@@ -81,7 +81,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _common_windows(common):
-    """The hashes of each window of the common runs, and its document."""
+    """The windows of the common runs by their hashes: earliest document and number of copies, for each slice of texts."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +91,11 @@ def _common_windows(common):
                 if kept.any():
                     place, row = s.window[kept], np.repeat(s.row, np.diff(s.first))[kept]
                     words, letters = s.words.runs(WINDOW)[0][place].view(np.int64), s.words.spelled(WINDOW)[place].astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, (words, letters, doc[row]))], names=["words", "letters", "doc_id"])
+                    order = np.lexsort((doc[row], letters, words))
+                    words, letters, first = words[order], letters[order], doc[row][order]
+                    new = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (letters[1:] != letters[:-1])]))
+                    columns = [words[new], letters[new], first[new], np.diff(np.append(new, len(words)))]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["words", "letters", "doc_id", "n"])
 
     return windows
 
@@ -101,8 +105,8 @@ def _hot_windows(scanned: DataFrame, common, share: int = HOT_SHARE) -> tuple[np
 
     There are never more than ``share`` of them. Copies are combined before they are shuffled.
     """
-    found = scanned.mapInArrow(_common_windows(common), "words long, letters long, doc_id long").groupBy("words", "letters")
-    found = stored(found.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "common-windows")
+    found = scanned.mapInArrow(_common_windows(common), "words long, letters long, doc_id long, n long").groupBy("words", "letters")
+    found = stored(found.agg(F.min("doc_id").alias("first"), F.sum("n").alias("n")), "common-windows")
     total = found.agg(F.sum("n")).first()[0] or 0
     table = found.where(F.col("n") * share >= total).toArrow()
     hashes = np.empty(len(table), _WINDOW_HASH)
