@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from tests import support as S
 from vitrine.plans import events, identity, listings, pipeline, similarity
 from vitrine.plans.common import located_listing_ids, read_table
@@ -62,3 +64,9 @@ def test_located_ids_read_only_the_columns_they_need(spark):
     plan = plan_text(located_listing_ids(read_table(spark, S.data_dir("sf0.001"), "listing_versions")))
     read = set(re.findall(r"(\w+)#", re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)))
     assert read == {"anonymized_listing_id", "status", "updated_at", "state", "city", "neighborhood"}
+
+
+@pytest.mark.parametrize("job", [identity.unified_user_events])
+def test_events_meet_their_listings_once(spark, job):
+    """The raw events are read and moved once, however many steps need them."""
+    assert plan_text(job(spark, S.data_dir("sf0.001"))).count("interactions.parquet") <= 1

@@ -34,6 +34,7 @@ def sequential_recommender_training(spark: SparkSession, folder: str, k: int = 1
 
 def next_listing_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out hit rates of the transition and the popularity recommender over sessions of located listings."""
-    events = located_unified_events(read_table(spark, folder, "interactions"), read_table(spark, folder, "listing_versions"))
+    tables = [read_table(spark, folder, name) for name in ("interactions", "listing_versions")]
+    events = located_unified_events(*tables, [LISTING_ID, SESSION_ID, "event_type", "event_ts"])
     kept = events.where(F.col("unified_user_id").isNotNull() & F.col(SESSION_ID).isNotNull() & F.col("event_ts").isNotNull())
     return evaluated(stored(session_transitions(kept, SESSION_ID, LISTING_ID), "session-steps"))

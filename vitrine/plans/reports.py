@@ -21,7 +21,8 @@ def listing_engagement(spark: SparkSession, folder: str) -> DataFrame:
     Kept events are those of located listings with a unified user and a session, as in the
     processed event table; event types are compared upper-cased.
     """
-    events = located_unified_events(read_table(spark, folder, "interactions"), read_table(spark, folder, "listing_versions"))
+    tables = [read_table(spark, folder, name) for name in ("interactions", "listing_versions")]
+    events = located_unified_events(*tables, [LISTING_ID, SESSION_ID, "event_type"])
     kept = events.where(F.col("unified_user_id").isNotNull() & F.col(SESSION_ID).isNotNull())
     kind = F.upper(F.col("event_type"))
     counts = [F.count_if(kind == t).alias(t.lower()) for t in EVENT_TYPES]
