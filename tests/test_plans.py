@@ -66,7 +66,7 @@ def test_located_ids_read_only_the_columns_they_need(spark):
     assert read == {"anonymized_listing_id", "status", "updated_at", "state", "city", "neighborhood"}
 
 
-@pytest.mark.parametrize("job", [identity.unified_user_events])
+@pytest.mark.parametrize("job", [identity.unified_user_events, identity.session_key_map, identity.user_key_map, identity.event_drop_accounting])
 def test_events_meet_their_listings_once(spark, job):
     """The raw events are read and moved once, however many steps need them."""
     assert plan_text(job(spark, S.data_dir("sf0.001"))).count("interactions.parquet") <= 1
