@@ -36,7 +36,8 @@ CLASSES = 32
 SWEEPS = 8
 SENT = 1 << 20
 BACK_OFF = 10.0
-_HELD = 1 << 20
+#: So many keys are counted in a task before they are passed on, and half as many wait to be counted.
+_HELD = 1 << 19
 
 
 class Known(NamedTuple):
@@ -60,8 +61,13 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(back, np.concatenate(counts), len(distinct)).astype(np.int64)
+    every, n = np.concatenate(keys), np.concatenate(counts)
+    if not len(every):
+        return every, n
+    order = np.argsort(every)
+    every = every[order]
+    first = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+    return every[first], np.add.reduceat(n[order], first)
 
 
 def _counter(keyed):
@@ -75,7 +81,7 @@ def _counter(keyed):
                 distinct, n = np.unique(keyed(tokens), return_counts=True)
                 keys.append(distinct)
                 counts.append(n)
-                if sum(map(len, keys[1:])) > _HELD:
+                if sum(map(len, keys[1:])) > _HELD // 2:
                     keys, counts = ([x] for x in _summed(keys, counts))
                     if len(keys[0]) > _HELD:
                         yield out()
