@@ -97,7 +97,7 @@ def _hits(maybe: DataFrame, items: DataFrame) -> DataFrame:
     maybe = maybe.select(*_DOCUMENT, F.explode("_maybe").alias("at")).select(*_DOCUMENT, "at.*").select(*_DOCUMENT, "start", key)
     # Only items met somewhere are repeated for the join, which deals a window that many documents hold to many tasks.
     met = items.select(key, "item_id").distinct().join(maybe.select("key").distinct(), "key", "left_semi")
-    hits = salted_join(maybe, met, "key", _DOCUMENT).groupBy(*_DOCUMENT)
+    hits = salted_join(maybe, met, "key", _DOCUMENT, salts=32).groupBy(*_DOCUMENT)
     hits = hits.agg(F.collect_set(F.struct("start", "key.length")).alias("found"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     return hits.mapInArrow(_merged, "_row_key long, _row_check long, item_ids array<string>, hit_spans array<long>")
 
