@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from vitrine.columns import LISTING_ID, SESSION_ID
 from vitrine.operators.recommender import evaluated, hit_rate, holdout_split, popularity_baseline, session_transitions, train_next_listing
-from vitrine.plans.common import located_unified_events, read_table
+from vitrine.plans.common import located_listing_ids, located_unified_events, read_table
+from vitrine.plans.keymaps import numbered_in_order
 from vitrine.plans.pipeline import read_events, run_on_tables
 from vitrine.session import stored
 from vitrine.sources.parquet import write_table
@@ -32,9 +33,19 @@ def sequential_recommender_training(spark: SparkSession, folder: str, k: int = 1
     return model
 
 
+def located_steps(interactions: DataFrame, versions: DataFrame) -> DataFrame:
+    """Steps between located listings within the sessions of events that have a user and a time.
+
+    Listings are numbered in the order of their ids, so ties fall as they would by id, and events and
+    steps move with a short number in place of the long id.
+    """
+    numbers = numbered_in_order(located_listing_ids(versions), LISTING_ID, "listing")
+    events = located_unified_events(interactions, versions, ["listing", SESSION_ID, "event_type", "event_ts"], numbers)
+    kept = events.where(F.col("unified_user_id").isNotNull() & F.col(SESSION_ID).isNotNull() & F.col("event_ts").isNotNull())
+    return session_transitions(kept, SESSION_ID, "listing").drop("session_id")
+
+
 def next_listing_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out hit rates of the transition and the popularity recommender over sessions of located listings."""
     tables = [read_table(spark, folder, name) for name in ("interactions", "listing_versions")]
-    events = located_unified_events(*tables, [LISTING_ID, SESSION_ID, "event_type", "event_ts"])
-    kept = events.where(F.col("unified_user_id").isNotNull() & F.col(SESSION_ID).isNotNull() & F.col("event_ts").isNotNull())
-    return evaluated(stored(session_transitions(kept, SESSION_ID, LISTING_ID), "session-steps"))
+    return evaluated(stored(located_steps(*tables), "session-steps", "zstd"))
