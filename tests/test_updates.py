@@ -85,3 +85,9 @@ def test_changed_listings_reach_their_events(spark, first):
     days = updates.update_events(spark, interactions(spark, []), listings(spark, now), first)
     assert [d.day for d in days] == [1, 2, 3]
     assert texts(spark, first) == [("a", "v1", "s1", 1, 11.0)] * 2 + [("c", "u5", "s3", 3, 30.0)]
+
+
+def test_days_are_written_with_strong_compression(first):
+    """Events carry long text keys, which Snappy leaves at nearly their full size."""
+    written = [f for table in ("arrived", "visitor_users", "events") for f in glob.glob(f"{first.path(table)}/dt=*/*.parquet")]
+    assert written and all(f.endswith(".zstd.parquet") for f in written)

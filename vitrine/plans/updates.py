@@ -116,7 +116,7 @@ def update_events(spark: SparkSession, incoming: DataFrame, listings: DataFrame,
     version = next_version(spark, state.root)
     extra = [c for c in incoming.columns if c not in INTERACTION_COLUMNS]
     typed = add_event_ts(clean_event_ids(incoming, [USER_ID, ANONYMOUS_ID])).withColumn("dt", strict_date("dt"))
-    typed = stored(typed.select(LISTING_ID, USER_ID, ANONYMOUS_ID, SESSION_ID, "event_type", "dt", "collector_timestamp", "event_ts", *extra), "arrived-events")
+    typed = stored(typed.select(LISTING_ID, USER_ID, ANONYMOUS_ID, SESSION_ID, "event_type", "dt", "collector_timestamp", "event_ts", *extra), "arrived-events", "zstd")
 
     # The sum counts repeated rows, which an exclusive or would cancel out.
     row = F.xxhash64(*[c for c in typed.columns if c != "dt"]).cast("decimal(20,0)")
@@ -156,7 +156,7 @@ def update_events(spark: SparkSession, incoming: DataFrame, listings: DataFrame,
     hot = hot_keys(visitors, "anonymous_id", "n_rows")
     rows = skew_safe_join(rows, visitors.drop("n_rows"), ANONYMOUS_ID, "anonymous_id", hot, "left", null_safe=True, spread_by=[SESSION_ID])
     rows = rows.withColumns({"unified_user_id": F.coalesce(USER_ID, "stands_for"), LISTING_ID: blank_to_null(LISTING_ID)})
-    rows = stored(rows.where("unified_user_id is not null").drop(USER_ID, ANONYMOUS_ID, "stands_for"), "unified-events")
+    rows = stored(rows.where("unified_user_id is not null").drop(USER_ID, ANONYMOUS_ID, "stands_for"), "unified-events", "zstd")
     keyed = rows
     for name, (text, number) in KEYS.items():
         known = state.all(name, f"{text} string, {number} long")
