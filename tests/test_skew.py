@@ -33,6 +33,15 @@ def test_hot_keys_hold_a_share_of_all_rows(spark):
     assert hot_keys(weights.limit(0), "k", "n").count() == 0
 
 
+def test_hot_keys_are_counted_once(spark):
+    """A join reads them twice; stored keys need no second count."""
+    rows = spark.createDataFrame([("a",)] * 2 + [("b",)] * 5 + [(None,)] * 7 + [("c",)], "k string")
+    hot = skew.heaviest(rows, "k", share=3)
+    assert {r[0] for r in hot.collect()} == {None, "b"}
+    assert hot.inputFiles()
+    assert skew.heaviest(rows.limit(0), "k").count() == 0
+
+
 def test_inner_and_null_keys(spark):
     big = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z"), (None, "w"), (3, "v")], "k long, v string")
     dim = spark.createDataFrame([(1, "one"), (2, "two"), (None, "none")], "k long, name string")
