@@ -106,3 +106,11 @@ def test_extended_formats_are_opt_in(spark, ansi):
     assert evaluate(spark, V.multi_format_timestamp, values) == [None, None, None, None, ts(2024, 3, 1), None]
     extended = evaluate(spark, lambda c: V.multi_format_timestamp(c, extended=True), values)
     assert extended == [ts(2024, 1, 5, 10, 30), ts(2024, 1, 5), ts(2024, 3, 1, 10), ts(2024, 3, 1, 10, 0, 0, 123000), ts(2024, 3, 1), None]
+
+
+def test_packed_ids_are_shorter_and_come_back(spark):
+    texts = ["0AFF", "0aFF", "ABC", "", " 0A", "xé", None, "\x01", "A1" * 32]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", V.pack_id("t").alias("p"), V.unpack_id(V.pack_id("t")).alias("u")).collect()
+    assert [r.u for r in rows] == texts
+    assert len({r.p and bytes(r.p) for r in rows}) == len(texts)
+    assert len(rows[-1].p) == 33

@@ -22,7 +22,7 @@ from vitrine.functions.temporal import (
     utc_date,
     utc_midnight,
 )
-from vitrine.functions.text import blank_to_null, clean_number_text, normalize_text, postal_digits
+from vitrine.functions.text import blank_to_null, clean_number_text, normalize_text, pack_id, postal_digits, unpack_id
 
 __all__ = [
     "blank_to_null",
@@ -38,6 +38,7 @@ __all__ = [
     "multi_format_timestamp",
     "normalize_text",
     "number_or_zero",
+    "pack_id",
     "parse_string_list",
     "postal_digits",
     "strict_date",
@@ -46,6 +47,7 @@ __all__ = [
     "tolerant_bigint",
     "tolerant_bool",
     "tolerant_int",
+    "unpack_id",
     "utc_date",
     "utc_midnight",
 ]
