@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.columns import COLLECTOR_TS, LISTING_ID, SESSION_ID
-from vitrine.functions import epoch_ms_to_ts, strict_date, utc_date
+from vitrine.functions import epoch_ms_to_ts, pack_id, strict_date, unpack_id, utc_date
 from vitrine.plans.common import located_unified_events, read_table
 from vitrine.plans.temporal import daily_snapshots
 
@@ -26,12 +26,14 @@ def listing_engagement(spark: SparkSession, folder: str) -> DataFrame:
     kept = events.where(F.col("unified_user_id").isNotNull() & F.col(SESSION_ID).isNotNull())
     kind = F.upper(F.col("event_type"))
     counts = [F.count_if(kind == t).alias(t.lower()) for t in EVENT_TYPES]
-    report = kept.groupBy(LISTING_ID).agg(
+    # Packed ids, since every distinct one moves to its listing.
+    report = kept.groupBy(pack_id(LISTING_ID).alias(LISTING_ID)).agg(
         F.count(F.lit(1)).alias("events"),
         *counts,
-        F.count_distinct("unified_user_id").alias("users"),
-        F.count_distinct(SESSION_ID).alias("sessions"),
+        F.count_distinct(pack_id("unified_user_id")).alias("users"),
+        F.count_distinct(pack_id(SESSION_ID)).alias("sessions"),
     )
+    report = report.withColumn(LISTING_ID, unpack_id(LISTING_ID))
     return report.withColumn("lead_rate", F.try_divide(F.col("lead").cast("double"), F.col("view")))
 
 
