@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests import support as S
 from vitrine.operators import similarity, skew
 from vitrine.operators.identity import unify_users, visitor_profiles, visitor_user_pairs
-from vitrine.operators.skew import hot_keys, skew_safe_join
+from vitrine.operators.skew import hot_keys, salted_join, skew_safe_join
 from vitrine.operators.temporal import asof_join
 from vitrine.plans import pipeline
 from vitrine.plans.common import identity_events, read_table
@@ -67,6 +67,30 @@ def test_enrichment_hot_path(spark):
     assert plain.where(F.col("listing_id").isNull()).count() == 0
 
 
+def test_enriched_weeks_hold_the_same_events(spark):
+    out = pipeline.Outputs(run_folder(spark, "weeks-test"))
+    pipeline.run_stages(spark, pipeline.tables_in(S.data_dir("sf0.001")), out)
+    events, listings = pipeline.read_events(spark, out), spark.read.parquet(out.listings)
+    expected = pipeline.enrich_events(events, listings)
+    for hot_share in (1, 10**9):
+        weeks = pipeline.enrich_weeks(events, listings, hot_share)
+        assert weeks.count() < expected.count()
+        rows = weeks.select(*[c for c in weeks.columns if c not in ("week", "events")], F.inline("events")).select(*expected.columns)
+        assert S.normalize(rows.collect()) == S.normalize(expected.collect())
+    assert S.normalize(pipeline.read_enriched(spark, out).select(*expected.columns).collect()) == S.normalize(expected.collect())
+
+
+def test_ids_move_packed(spark):
+    """Ids are most of an event, so a join moves them in half their length."""
+    ids = ["0A" * 32, "0a" * 32, "x", None]
+    big = spark.createDataFrame([(i, i, n) for n, i in enumerate(ids)], "anonymized_listing_id string, anonymized_session_id string, n int")
+    dim = spark.createDataFrame([(i, f"of {i}") for i in ids if i], "anonymized_listing_id string, name string")
+    key, hot = "anonymized_listing_id", big.select("anonymized_listing_id").limit(0)
+    for joined in (salted_join(big, dim, key, ["n"]), skew_safe_join(big, dim, key, key, hot, "inner")):
+        assert sorted((r.n, r[key], r.anonymized_session_id, r.name) for r in joined.collect()) == [(n, i, i, f"of {i}") for n, i in enumerate(ids) if i]
+        assert "unhex(anonymized_session_id" in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_pair_scores_hot_path(spark):
     folder = S.data_dir("odd")
     features = feature_table(read_table(spark, folder, "listing_versions"))
